@@ -203,9 +203,10 @@ def ab_test_report(spark: SparkSession, tables_dir: str, max_orders: int = 2, pc
     """Conversion and revenue-per-user tests on raw and outlier-filtered users, Holm-adjusted."""
     _, orders, outcomes = _load(spark, tables_dir)
     p99 = orders.groupBy("experiment").agg(F.percentile(F.col("amount").cast("double"), pct).alias("_p99"))
+    # one row per assigned user, reused by four tests: materialised once to cut the lineage
     flagged = outcomes.join(p99, "experiment", "left").withColumn(
         "_keep", (F.col("orders") <= max_orders)
-        & (F.col("max_order").isNull() | (F.col("max_order").cast("double") <= F.col("_p99"))))
+        & (F.col("max_order").isNull() | (F.col("max_order").cast("double") <= F.col("_p99")))).checkpoint()
     data = (flagged.withColumn("data", F.lit("raw"))
             .unionByName(flagged.where("_keep").withColumn("data", F.lit("filtered"))))
     keys = ["experiment", "data"]
