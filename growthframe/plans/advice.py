@@ -103,9 +103,9 @@ def advice_word_frequency(spark: SparkSession, tables_dir: str, k: int = 50) ->
     """The k most frequent non-stop lemmas with occurrence and tip counts."""
     clean, lemmas = _load(spark, tables_dir)
     words = tokens(clean, lemmas).where(~F.col("is_stop"))
-    total = words.select(F.count(F.lit(1))).scalar()
     counts = words.groupBy("lemma").agg(F.count(F.lit(1)).alias("occurrences"),
                                         F.count_distinct("tip_id").alias("tips"))
+    total = counts.select(F.sum("occurrences")).scalar()
     best = top_k(counts, [F.col("occurrences").desc(), F.col("lemma")], k)
     return best.select("rank", "lemma", "occurrences", "tips", ratio(F.col("occurrences"), total).alias("share"))
 
@@ -131,7 +131,8 @@ def advice_trigram_frequency(spark: SparkSession, tables_dir: str, k: int = 30)
 def advice_collocations(spark: SparkSession, tables_dir: str, min_count: int = 20, k: int = 50) -> DataFrame:
     """Bigrams seen at least ``min_count`` times ranked by pointwise mutual information."""
     clean, lemmas = _load(spark, tables_dir)
-    counts = ngram_counts(ngrams(clean, lemmas, 2), 2).select("lemma_1", "lemma_2", "occurrences")
+    # one row per distinct bigram, read by the total, both marginals and the ranking: written once
+    counts = ngram_counts(ngrams(clean, lemmas, 2), 2).select("lemma_1", "lemma_2", "occurrences").checkpoint()
     n = counts.select(F.sum("occurrences")).scalar()
     left = counts.groupBy("lemma_1").agg(F.sum("occurrences").alias("_cx"))
     right = counts.groupBy("lemma_2").agg(F.sum("occurrences").alias("_cy"))

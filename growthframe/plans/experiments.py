@@ -99,13 +99,14 @@ def _load(spark: SparkSession, tables_dir: str):
 
 def ingest_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignment table (one arm per experiment and user); users in both arms quarantined with their arms."""
-    ua = user_arms(TableSource(spark, tables_dir).read("exposures")).checkpoint()
+    ua = user_arms(TableSource(spark, tables_dir).read("exposures")).persist()  # reused by two writes
     table = dataset_dir(spark, tables_dir, "assignments")
     overwrite_table(ua.where(F.size("arms") == 1).select(
         "experiment", "user_id", F.col("arms")[0].alias("arm"), "first_exposed_at", "exposures", "platform",
         "last_exposed_at"), table)
     overwrite_table(ua.where(F.size("arms") > 1).select("experiment", "user_id", "arms"),
                     dataset_dir(spark, tables_dir, "assignments_quarantine"))
+    ua.unpersist()
     return spark.read.schema(ASSIGNMENT_SCHEMA).parquet(table).drop("last_exposed_at")
 
 

@@ -48,11 +48,12 @@ def ingest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both tables are overwritten, so a rerun replaces them. Returns the clean table.
     """
-    clean = clean_payments(TableSource(spark, tables_dir).read("payments")).checkpoint()
+    clean = clean_payments(TableSource(spark, tables_dir).read("payments")).persist()  # reused by two writes
     out = dataset_dir(spark, tables_dir, "payments")
     overwrite_table(clean.where(F.col("amount").isNotNull()), out, ["paid_month"])
     overwrite_table(clean.where(F.col("amount").isNull()).withColumn("reason", F.lit("amount is NULL")),
                     dataset_dir(spark, tables_dir, "payments_quarantine"))
+    clean.unpersist()
     df = spark.read.schema(CLEAN_PAYMENT_SCHEMA).parquet(out)
     return df.select("payment_id", "user_id", "paid_at", "amount", "status", "method", "paid_month", "is_purchase")
 

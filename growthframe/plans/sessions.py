@@ -141,12 +141,13 @@ def ingest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table with the reason. Returns the written clean table.
     """
     raw = TableSource(spark, tables_dir).read("app_sessions")
-    resolved = normalize_sessions(latest_sessions(raw)).checkpoint()
+    resolved = normalize_sessions(latest_sessions(raw)).persist()  # reused by two writes
     out = dataset_dir(spark, tables_dir, "sessions")
     overwrite_table(resolved.where("is_valid").drop("is_valid"), out, ["session_month"])
     overwrite_table(resolved.where(~F.col("is_valid")).drop("is_valid")
                     .withColumn("reason", F.lit("session_end before session_start")),
                     dataset_dir(spark, tables_dir, "sessions_quarantine"))
+    resolved.unpersist()
     return spark.read.schema(CLEAN_SESSION_SCHEMA).parquet(out)
 
 
