@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from growthframe.functions.stats import ratio
 from growthframe.functions.time import (as_date, month_index, months_between_idx, utc_month, utc_ts,
                                         whole_days_between)
+from growthframe.operators.distribution import exact_quantiles
 from growthframe.operators.ranking import top_k_per_group
 from growthframe.plans.payments import purchases
 from growthframe.plans.sessions import first_touch, latest_sessions, user_activity
@@ -198,10 +199,10 @@ def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = F.greatest(whole_days_between("first_purchase_at", "first_session_at"), F.lit(0)).cast("double")
     j = j.withColumn("days", days)
     agg = j.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("buyers"), F.percentile("days", [0.25, 0.5, 0.75]).alias("_q"),
-        F.avg("days").alias("mean_days"), F.count_if(F.col("days") == 0).alias("_same"))
-    return agg.select("channel", "buyers", F.col("_q")[0].alias("p25_days"), F.col("_q")[1].alias("median_days"),
-                      F.col("_q")[2].alias("p75_days"), "mean_days",
+        F.count(F.lit(1)).alias("buyers"), F.avg("days").alias("mean_days"),
+        F.count_if(F.col("days") == 0).alias("_same"))
+    q = exact_quantiles(j, "days", ["channel"], [0.25, 0.5, 0.75], ["p25_days", "median_days", "p75_days"]).drop("n")
+    return agg.join(q, "channel").select("channel", "buyers", "p25_days", "median_days", "p75_days", "mean_days",
                       ratio(F.col("_same"), F.col("buyers")).alias("share_same_day"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from growthframe.functions.stats import chi_square_upper_p, lift, ratio
 from growthframe.functions.text import norm_label
 from growthframe.functions.time import utc_date
+from growthframe.operators.distribution import exact_quantiles
 from growthframe.operators.hypothesis import holm_adjust, mann_whitney, pooled_z_columns, welch_t_test
 from growthframe.plans.payments import purchases
 from growthframe.session import dataset_dir
@@ -203,7 +204,7 @@ def ab_test_report(spark: SparkSession, tables_dir: str, max_orders: int = 2, pc
                    alpha: float = 0.05) -> DataFrame:
     """Conversion and revenue-per-user tests on raw and outlier-filtered users, Holm-adjusted."""
     _, orders, outcomes = _load(spark, tables_dir)
-    p99 = orders.groupBy("experiment").agg(F.percentile(F.col("amount").cast("double"), pct).alias("_p99"))
+    p99 = exact_quantiles(orders, "amount", ["experiment"], [pct], ["_p99"]).drop("n")
     # one row per assigned user, reused by four tests: materialised once to cut the lineage
     flagged = outcomes.join(p99, "experiment", "left").withColumn(
         "_keep", (F.col("orders") <= max_orders)

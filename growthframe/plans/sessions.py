@@ -15,7 +15,7 @@ from growthframe.functions.stats import ratio
 from growthframe.functions.text import norm_label
 from growthframe.functions.time import (calendar, seconds_between, utc_date, utc_month, week_start)
 from growthframe.operators.dedup import latest_per_key
-from growthframe.operators.distribution import column_profile
+from growthframe.operators.distribution import column_profile, exact_quantiles
 from growthframe.session import dataset_dir
 from growthframe.sources.sinks import overwrite_table
 from growthframe.sources.tables import TableSource
@@ -217,12 +217,13 @@ def session_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = normalize_sessions(latest_sessions(raw, ["user_id", "device", "region", "channel", "campaign_id",
                                                  "session_start", "session_end", "page_views", "ingested_at"]))
     s = s.where(F.col("session_end").isNotNull() & F.col("is_valid"))
-    agg = s.groupBy(F.col("session_month").alias("month"), "device").agg(
+    s = s.withColumnRenamed("session_month", "month")
+    agg = s.groupBy("month", "device").agg(
         F.count(F.lit(1)).alias("sessions"), F.avg("duration_s").alias("avg_duration_s"),
-        F.percentile("duration_s", 0.5).alias("median_duration_s"),
         F.avg("page_views").alias("avg_page_views"),
         F.count("user_id").alias("_known"), F.count_distinct("user_id").alias("_users"))
-    return agg.select("month", "device", "sessions", "avg_duration_s", "median_duration_s", "avg_page_views",
+    med = exact_quantiles(s, "duration_s", ["month", "device"], [0.5], ["median_duration_s"]).drop("n")
+    return agg.join(med, ["month", "device"], "left").select("month", "device", "sessions", "avg_duration_s", "median_duration_s", "avg_page_views",
                       ratio(F.col("_known"), F.col("_users")).alias("sessions_per_user"))
 
 

@@ -98,3 +98,25 @@ def test_global_rank_ties_and_nulls(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 7.0), (3, 5.0), (4, None), (5, 9.0)], "id long, s double")
     out = {r.id: r.rank for r in global_rank(df, "s", True, ["id"], "rank").collect()}
     assert out == {5: 1, 2: 2, 1: 3, 3: 4, 4: None}
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import random
+
+    from growthframe.operators.distribution import exact_quantiles
+
+    rnd = random.Random(3)
+    rows = [(g, float(rnd.randint(0, 40))) for g in ("x", "y") for _ in range(301 if g == "x" else 7)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.q1, r.med, r.q99) for r in exact_quantiles(df, "v", ["g"], [0.25, 0.5, 0.99], ["q1", "med", "q99"]).collect()}
+    for g in ("x", "y"):
+        vals = sorted(v for k, v in rows if k == g)
+
+        def q(p):
+            h = p * (len(vals) - 1)
+            lo = int(h)
+            hi = min(lo + 1, len(vals) - 1)
+            return vals[lo] + (h - lo) * (vals[hi] - vals[lo])
+
+        assert got[g][0] == len(vals)
+        assert got[g][1:] == pytest.approx((q(0.25), q(0.5), q(0.99)))
