@@ -45,18 +45,20 @@ def _age_grid(cohorts: DataFrame, cohort: str, as_of: str) -> DataFrame:
             .withColumn("age", F.explode(F.sequence(F.lit(0), last))))
 
 
-def retention_matrix(ft: DataFrame, activity: DataFrame, as_of: str) -> DataFrame:
-    """cohort_month, age, cohort_size, active_users, retention from user cohorts and monthly activity."""
-    sizes = ft.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+def retention_matrix(ft: DataFrame, activity: DataFrame, as_of: str, by: list[str] | None = None) -> DataFrame:
+    """[by...], cohort_month, age, cohort_size, active_users, retention from user cohorts and monthly activity."""
+    by = list(by or [])
+    keys = [*by, "cohort_month"]
+    sizes = ft.groupBy(*keys).agg(F.count(F.lit(1)).alias("cohort_size"))
     d = as_date(as_of)
     active = (activity.where(F.col("period") < F.lit(d))
-              .join(ft.select("user_id", "cohort_month"), "user_id")
+              .join(ft.select("user_id", *keys), "user_id")
               .withColumn("age", months_between_idx("period", "cohort_month"))
               .where(F.col("age") >= 0)
-              .groupBy("cohort_month", "age").agg(F.count(F.lit(1)).alias("active_users")))
+              .groupBy(*keys, "age").agg(F.count(F.lit(1)).alias("active_users")))
     grid = _age_grid(sizes, "cohort_month", as_of)
-    return (grid.join(active, ["cohort_month", "age"], "left")
-            .select("cohort_month", "age", "cohort_size",
+    return (grid.join(active, [*keys, "age"], "left")
+            .select(*keys, "age", "cohort_size",
                     F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"))
             .withColumn("retention", ratio(F.col("active_users"), F.col("cohort_size"))))
 
@@ -121,6 +123,14 @@ def cohort_retention(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     return retention_matrix(ft, user_activity(raw, "month"), as_of)
 
 
+def retention_by_channel(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The monthly retention matrix split by acquisition channel."""
+    src = TableSource(spark, tables_dir)
+    raw = src.read("app_sessions")
+    ft = first_touch(latest_sessions(raw, FT_COLUMNS))
+    return retention_matrix(ft, user_activity(raw, "month"), as_of, by=["channel"])
+
+
 def cohort_ltv(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Cumulative revenue per acquired user by channel, cohort month and age."""
     _, ft, buys, _ = _inputs(spark, tables_dir)

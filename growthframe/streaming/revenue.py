@@ -3,7 +3,7 @@
 A row is late when its ``paid_at`` is more than 48 hours before the largest
 ``paid_at`` among rows ingested strictly earlier. That running maximum is exact
 per row: within a micro-batch it is a two-level scan over ``ingested_at`` (per
-hour of arrival, plus carries from earlier hours), and across batches it is
+minute of arrival, plus carries from earlier minutes), and across batches it is
 carried in a tiny per-batch state record. Each payment counts once, at its first
 arrival (copies of a payment share its arrival time, so they are dropped within
 the batch or by the stream's deduplication state).
@@ -33,12 +33,12 @@ PART_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType()), T.St
 def flag_late(rows: DataFrame, carried_max_us: F.Column) -> DataFrame:
     """Add ``late`` to payment rows: paid_at more than 48 h behind the max paid_at ingested strictly earlier."""
     r = rows.withColumn("_ing", F.unix_micros("ingested_at")).withColumn("_paid", F.unix_micros("paid_at")) \
-            .withColumn("_chunk", F.floor(F.col("_ing") / F.lit(3_600_000_000)))
+            .withColumn("_chunk", F.floor(F.col("_ing") / F.lit(60_000_000)))
     within = Window.partitionBy("_chunk").orderBy("_ing").rangeBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("_local", F.max("_paid").over(within))
     chunks = r.groupBy("_chunk").agg(F.max("_paid").alias("_cmax"))
     before = Window.partitionBy(F.lit(0)).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_carry", F.max("_cmax").over(before))  # one row per arrival hour
+    chunks = chunks.withColumn("_carry", F.max("_cmax").over(before))  # one row per arrival minute
     r = r.join(chunks.select("_chunk", "_carry"), "_chunk")
     prior = F.greatest("_local", "_carry", carried_max_us)
     return (r.withColumn("late", F.coalesce(F.col("_paid") < prior - F.lit(LATENESS_US), F.lit(False)))
