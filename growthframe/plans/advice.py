@@ -14,6 +14,7 @@ from growthframe.functions.stats import ratio
 from growthframe.functions.text import clean_text, word_count
 from growthframe.functions.time import utc_month
 from growthframe.operators.ranking import top_k, top_k_per_group
+from growthframe.session import reliable_checkpoint
 from growthframe.sources.tables import TableSource
 
 THEMES = ["сон", "отдых", "работа", "спорт", "стресс"]  # theme lemmas tracked by month
@@ -132,7 +133,7 @@ def advice_collocations(spark: SparkSession, tables_dir: str, min_count: int = 2
     """Bigrams seen at least ``min_count`` times ranked by pointwise mutual information."""
     clean, lemmas = _load(spark, tables_dir)
     # one row per distinct bigram, read by the total, both marginals and the ranking: written once
-    counts = ngram_counts(ngrams(clean, lemmas, 2), 2).select("lemma_1", "lemma_2", "occurrences").checkpoint()
+    counts = reliable_checkpoint(ngram_counts(ngrams(clean, lemmas, 2), 2).select("lemma_1", "lemma_2", "occurrences"))
     n = counts.select(F.sum("occurrences")).scalar()
     left = counts.groupBy("lemma_1").agg(F.sum("occurrences").alias("_cx"))
     right = counts.groupBy("lemma_2").agg(F.sum("occurrences").alias("_cy"))

@@ -17,7 +17,7 @@ from growthframe.functions.time import utc_date
 from growthframe.operators.distribution import exact_quantiles
 from growthframe.operators.hypothesis import holm_adjust, mann_whitney, pooled_z_columns, welch_t_test
 from growthframe.plans.payments import purchases
-from growthframe.session import dataset_dir
+from growthframe.session import dataset_dir, reliable_checkpoint
 from growthframe.sources.sinks import overwrite_table
 from growthframe.sources.tables import TableSource
 
@@ -206,9 +206,9 @@ def ab_test_report(spark: SparkSession, tables_dir: str, max_orders: int = 2, pc
     _, orders, outcomes = _load(spark, tables_dir)
     p99 = exact_quantiles(orders, "amount", ["experiment"], [pct], ["_p99"]).drop("n")
     # one row per assigned user, reused by four tests: materialised once to cut the lineage
-    flagged = outcomes.join(p99, "experiment", "left").withColumn(
+    flagged = reliable_checkpoint(outcomes.join(p99, "experiment", "left").withColumn(
         "_keep", (F.col("orders") <= max_orders)
-        & (F.col("max_order").isNull() | (F.col("max_order").cast("double") <= F.col("_p99")))).checkpoint()
+        & (F.col("max_order").isNull() | (F.col("max_order").cast("double") <= F.col("_p99")))))
     data = (flagged.withColumn("data", F.lit("raw"))
             .unionByName(flagged.where("_keep").withColumn("data", F.lit("filtered"))))
     keys = ["experiment", "data"]

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from growthframe.functions.text import norm_label
 from growthframe.operators.dedup import latest_per_key
-from growthframe.session import dataset_dir
+from growthframe.session import dataset_dir, reliable_checkpoint
 from growthframe.sources.sinks import overwrite_table, read_table_or_empty
 from growthframe.sources.tables import TableSource
 
@@ -46,7 +46,8 @@ def ingest_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = latest_per_key(
         stored.select(*[c.name for c in SPEND_SCHEMA.fields]).unionByName(fresh),
         ["spend_date", "campaign_id"], F.struct("reported_at", "restatements"),
-        ["channel", "cost", "reported_at", "restatements"]).where(F.col("cost").isNotNull()).checkpoint()
+        ["channel", "cost", "reported_at", "restatements"]).where(F.col("cost").isNotNull())
+    merged = reliable_checkpoint(merged)
     overwrite_table(merged, table)
     overwrite_table(fresh.where(F.col("cost").isNull()).withColumn("reason", F.lit("cost is NULL")),
                     dataset_dir(spark, tables_dir, "ad_spend_quarantine"))

@@ -57,3 +57,9 @@ def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return "/".join([work_dir(spark), "growthframe", key, *parts])
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared work folder (resolved first), cutting its lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
