@@ -85,3 +85,12 @@ def test_heavy_hitters(spark, sf001):
     total = sum(units.values())
     assert {c for c, u in units.items() if u >= 0.01 * total} <= set(items)
     assert all(units[c] >= 0.009 * total and abs(items[c] - units[c]) <= 0.001 * total for c in items)
+
+
+def test_hash_split_is_stable_and_near_its_share(spark):
+    ids = spark.range(0, 20000).withColumnRenamed("id", "k")
+    a = churn.hash_split(ids, "k", 0.25)
+    b = churn.hash_split(ids.repartition(5), "k", 0.25)
+    assert a.exceptAll(b).count() == 0
+    share = a.where("is_test").count() / 20000
+    assert 0.23 <= share <= 0.27
