@@ -24,7 +24,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table at ``path``."""
+    """Replace the whole table at ``path``.
+
+    A ``rebalance`` hint lets adaptive execution size the output files: rows of
+    one table partition are kept together (a few files per month rather than one
+    per shuffle task), while a partition larger than the advisory size is split.
+    """
+    df = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -39,7 +45,7 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value) -> None:
     """
     if isinstance(value, (dt.date, dt.datetime)):
         value = value.isoformat()
-    df.drop(column).write.mode("overwrite").format("parquet").save(f"{path}/{column}={value}")
+    df.drop(column).hint("rebalance").write.mode("overwrite").format("parquet").save(f"{path}/{column}={value}")
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
