@@ -1,14 +1,14 @@
 """Payments: ingest, purchases, amount distributions, outliers and revenue trend."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthframe.functions.stats import ratio
 from growthframe.functions.text import norm_label
 from growthframe.functions.time import months_between_idx, utc_month
 from growthframe.operators.distribution import exact_quantiles, fixed_histogram, quartile_summary
+from growthframe.operators.tabular import enrich, time_trend
 from growthframe.session import dataset_dir
 from growthframe.sources.sinks import overwrite_table
 from growthframe.sources.tables import TableSource
@@ -102,11 +102,8 @@ def revenue_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue, change on the previous month and a three-month moving average."""
     p = purchases(TableSource(spark, tables_dir).read("payments"))
     m = monthly_revenue(spark, p, SPAN_START, SPAN_END)
-    w = Window.partitionBy(F.lit(0)).orderBy("month")  # one row per month: bounded
-    prev = F.lag("revenue").over(w)
-    return m.select("month", "purchases", "revenue",
-                    F.when(prev != 0, ratio(F.col("revenue"), prev) - 1).alias("mom_change"),
-                    F.avg(F.col("revenue").cast("double")).over(w.rowsBetween(-2, 0)).alias("ma3"))
+    t = time_trend(m, "month", "revenue", span=3)
+    return t.select("month", "purchases", "revenue", F.col("change").alias("mom_change"), F.col("moving_avg").alias("ma3"))
 
 
 def payments_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +114,7 @@ def payments_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     ft = first_touch(latest_sessions(src.read("app_sessions"), [
         "user_id", "session_start", "channel", "device", "region", "campaign_id"]))
     p = purchases(src.read("payments"))
-    j = p.join(ft.select("user_id", "channel", "cohort_month", F.lit(True).alias("_m")), "user_id", "left")
+    j = enrich(p, ft.select("user_id", "channel", "cohort_month"), ["user_id"], matched="matched")
     return j.select("payment_id", "user_id", "paid_at", "amount", "channel", "cohort_month",
-                    F.when(F.col("_m"), months_between_idx(utc_month("paid_at"), F.col("cohort_month")))
-                    .alias("age_months"),
-                    F.coalesce("_m", F.lit(False)).alias("matched"))
+                    F.when(F.col("matched"), months_between_idx(utc_month("paid_at"), F.col("cohort_month")))
+                    .alias("age_months"), "matched")

@@ -16,6 +16,7 @@ from growthframe.functions.text import norm_label
 from growthframe.functions.time import (calendar, seconds_between, utc_date, utc_month, week_start)
 from growthframe.operators.dedup import latest_per_key
 from growthframe.operators.distribution import column_profile, exact_quantiles
+from growthframe.operators.tabular import crosstab
 from growthframe.session import dataset_dir
 from growthframe.sources.sinks import overwrite_table
 from growthframe.sources.tables import TableSource
@@ -240,12 +241,8 @@ def channel_region_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = TableSource(spark, tables_dir).read("app_sessions")
     ft = first_touch(latest_sessions(raw, ["user_id", "session_start", "channel", "device", "region",
                                            "campaign_id"]))
-    cells = (ft.select("channel", F.coalesce("region", F.lit("unknown")).alias("region"))
-             .groupBy("channel", "region").agg(F.count(F.lit(1)).alias("users")))
-    return cells.select(
-        "channel", "region", "users",
-        ratio(F.col("users"), F.sum("users").over(Window.partitionBy("channel"))).alias("row_share"),
-        ratio(F.col("users"), F.sum("users").over(Window.partitionBy("region"))).alias("col_share"))
+    users = ft.select("channel", F.coalesce("region", F.lit("unknown")).alias("region"))
+    return crosstab(users, "channel", "region", "users")
 
 
 def parse_session_utm(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,3 +120,40 @@ def test_exact_quantiles_match_linear_interpolation(spark):
 
         assert got[g][0] == len(vals)
         assert got[g][1:] == pytest.approx((q(0.25), q(0.5), q(0.99)))
+
+
+def test_fill_missing_and_normalize(spark):
+    from growthframe.operators.tabular import fill_missing, normalize_columns
+
+    df = spark.createDataFrame([("a", 1.0), ("a", None), ("a", 5.0), ("b", None), ("b", 2.0)], "g string, v double")
+    med = {(r.g, r.v) for r in fill_missing(df, "v", "median", ["g"]).collect()}
+    assert med == {("a", 1.0), ("a", 3.0), ("a", 5.0), ("b", 2.0)}
+    assert fill_missing(df, "v", "drop").count() == 3
+    assert fill_missing(df, "v", "constant", value=0.0).where("v = 0").count() == 2
+    overall = fill_missing(df, "v", "median").where("v = 2.0").count()
+    assert overall == 3
+    raw = spark.createDataFrame([(" 12 ", "x"), ("n/a", "y")], "seats string, other string")
+    out = normalize_columns(raw, {"seats": ("seat_count", "int")}).collect()
+    assert [(r.seat_count, r.other) for r in out] == [(12, "x"), (None, "y")]
+
+
+def test_enrich_flags_and_rejects_duplicate_keys(spark):
+    from growthframe.operators.tabular import enrich
+
+    facts = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    dim = spark.createDataFrame([(1, "x")], "k int, attr string")
+    rows = {r.k: (r.attr, r.matched) for r in enrich(facts, dim, ["k"]).collect()}
+    assert rows == {1: ("x", True), 2: (None, False)}
+    with pytest.raises(ValueError):
+        enrich(facts, dim.unionByName(dim), ["k"])
+
+
+def test_update_by_key_tags(spark):
+    from growthframe.operators.tabular import update_by_key
+
+    cur = spark.createDataFrame([(1, 5), (2, None), (3, 1)], "k int, m int")
+    new = spark.createDataFrame([(1, 5), (2, None), (4, 7), (3, 2)], "k int, m int")
+    tags = {r.k: r.change for r in update_by_key(cur, new, ["k"], ["m"]).collect()}
+    assert tags == {1: "unchanged", 2: "unchanged", 3: "changed", 4: "inserted"}
+    tags = {r.k: r.change for r in update_by_key(new, cur, ["k"], ["m"]).collect()}
+    assert tags[4] == "removed"
