@@ -15,4 +15,4 @@ WITH s AS (
     FROM (SELECT *, row_number() OVER (PARTITION BY spend_date, campaign_id ORDER BY reported_at DESC) AS k FROM ad_spend)
     WHERE k = 1 AND cost IS NOT NULL
 ), bins AS (SELECT CAST(b AS INTEGER) AS bin FROM range(0, 52) t(b)), c AS (SELECT CASE WHEN amount < 0 THEN 0 WHEN amount >= 5000 THEN 51 ELSE CAST(floor(amount / 100) AS INTEGER) + 1 END AS bin, count(*) AS n FROM p GROUP BY 1)
-SELECT bin, CASE WHEN bin > 0 THEN (bin - 1) * 100.0 END AS lo, CASE WHEN bin <= 50 THEN bin * 100.0 END AS hi, CAST(coalesce(n, 0) AS BIGINT) AS purchases, coalesce(n, 0) / sum(coalesce(n, 0)) OVER () AS share FROM bins LEFT JOIN c USING (bin)
+SELECT bin, CAST(CASE WHEN bin > 0 THEN (bin - 1) * 100 END AS DOUBLE) AS lo, CAST(CASE WHEN bin <= 50 THEN bin * 100 END AS DOUBLE) AS hi, CAST(coalesce(n, 0) AS BIGINT) AS purchases, coalesce(n, 0) / sum(coalesce(n, 0)) OVER () AS share FROM bins LEFT JOIN c USING (bin)
