@@ -137,6 +137,16 @@ def cohort_ltv(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Data
     return ltv_table(ft, buys, as_of)
 
 
+def ltv_curve(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Cumulative revenue per acquired user by channel and month of age, pooled over every
+    cohort old enough to have reached that age (cohorts weighted by their size)."""
+    _, ft, buys, _ = _inputs(spark, tables_dir)
+    per_age = ltv_table(ft, buys, as_of).groupBy("channel", "age").agg(
+        F.count(F.lit(1)).alias("cohorts"), F.sum("cohort_size").cast("long").alias("users"),
+        F.sum("cum_revenue").cast("decimal(18,2)").alias("cum_revenue"))
+    return per_age.withColumn("ltv", ratio(F.col("cum_revenue"), F.col("users")))
+
+
 def monthly_cac(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved ad spend per channel and month divided by users acquired in it."""
     src = TableSource(spark, tables_dir)
