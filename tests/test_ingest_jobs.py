@@ -1,4 +1,5 @@
 """Ingest laws: latest arrival wins, copies change nothing, invalid rows set aside, reruns idempotent."""
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -67,3 +68,31 @@ def test_visits_split_on_gaps_and_merge_overlaps(spark):
     assert [(v.sessions, v.page_views) for v in visits] == [(3, 4), (1, 4)]
     assert visits[0].visit_end == ts(2025, 1, 2, 0, 36).replace(tzinfo=None)
     assert spark.createDataFrame(visits).where(F.col("sessions") > 0).count() == 2
+
+
+def test_schema_is_validated_before_rows_are_read(spark, tmp_path):
+    import pytest
+
+    bad = str(tmp_path)
+    spark.createDataFrame([(1, "x")], "session_id string, user_id string").write.parquet(f"{bad}/app_sessions.parquet")
+    with pytest.raises(ValueError, match="app_sessions"):
+        sessions.ingest_sessions(spark, bad)
+
+
+def test_nightly_run_resumes_at_the_first_unfinished_stage(spark, sf0001):
+    import shutil
+    import tempfile
+
+    from growthframe.plans import nightly
+
+    run = "test-" + os.path.basename(tempfile.mkdtemp())
+    first = {r.stage: (r.rows_written, r.quarantined) for r in nightly.nightly_refresh(spark, sf0001, run_id=run).collect()}
+    assert list(first) and set(first) == set(nightly.STAGES)
+    stage_dir = dataset_dir(spark, sf0001, "nightly", run, "stages")
+    # a stop before the last two stages finished: their markers are missing
+    for stage in nightly.STAGES[-2:]:
+        shutil.rmtree(f"{stage_dir}/{stage}")
+    before = {s: os.path.getmtime(f"{stage_dir}/{s}/_SUCCESS") for s in nightly.STAGES[:-2]}
+    again = {r.stage: (r.rows_written, r.quarantined) for r in nightly.nightly_refresh(spark, sf0001, run_id=run).collect()}
+    assert again == first
+    assert all(os.path.getmtime(f"{stage_dir}/{s}/_SUCCESS") == t for s, t in before.items())

@@ -94,3 +94,16 @@ def test_hash_split_is_stable_and_near_its_share(spark):
     assert a.exceptAll(b).count() == 0
     share = a.where("is_test").count() / 20000
     assert 0.23 <= share <= 0.27
+
+
+def test_campaign_reach_within_bounds(spark, sf001):
+    from growthframe.functions.time import utc_month
+
+    raw = spark.read.parquet(os.path.join(sf001, "app_sessions.parquet"))
+    exact = {(r.campaign_id, r.month): r.n for r in raw.where("user_id IS NOT NULL AND campaign_id IS NOT NULL")
+             .groupBy("campaign_id", utc_month("session_start").alias("month"))
+             .agg(F.countDistinct("user_id").alias("n")).collect()}
+    est = {(r.campaign_id, r.month): r.users_estimate for r in approx.approx_campaign_reach(spark, sf001).collect()}
+    assert set(est) == set(exact)
+    for k, v in exact.items():
+        assert est[k] == v if v < 100 else abs(est[k] - v) <= 0.05 * v
