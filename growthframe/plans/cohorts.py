@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthframe.functions.stats import ratio
-from growthframe.functions.time import (as_date, month_index, months_between_idx, utc_month, utc_ts,
-                                        whole_days_between)
+from growthframe.functions.time import (as_date, month_index, months_between_idx, utc_date, utc_month, utc_ts,
+                                        week_start, whole_days_between)
 from growthframe.operators.distribution import exact_quantiles
 from growthframe.operators.ranking import top_k_per_group
 from growthframe.plans.payments import purchases
@@ -45,6 +45,25 @@ def _age_grid(cohorts: DataFrame, cohort: str, as_of: str) -> DataFrame:
             .withColumn("age", F.explode(F.sequence(F.lit(0), last))))
 
 
+def assign_cohorts(activity: DataFrame, user: str, ts: str, grain: str = "month") -> DataFrame:
+    """Add each user's first period (``cohort``) and each row's age in periods.
+
+    The first period comes from a per-user aggregation joined back (not a window over
+    the user), so a user with a very large history is pre-aggregated map-side.
+    Grains: ``month`` (age in calendar months), ``week`` (Monday weeks) or ``day``.
+    """
+    day = utc_date(ts)
+    period = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}[grain]
+    rows = activity.withColumn("period", period)
+    firsts = rows.where(F.col(user).isNotNull()).groupBy(user).agg(F.min("period").alias("cohort"))
+    out = rows.join(firsts, user, "left")
+    if grain == "month":
+        age = months_between_idx("period", "cohort")
+    else:
+        age = (F.datediff("period", "cohort") / (7 if grain == "week" else 1)).cast("int")
+    return out.withColumn("age", age)
+
+
 def retention_matrix(ft: DataFrame, activity: DataFrame, as_of: str, by: list[str] | None = None) -> DataFrame:
     """[by...], cohort_month, age, cohort_size, active_users, retention from user cohorts and monthly activity."""
     by = list(by or [])

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from growthframe.functions.text import norm_label
 from growthframe.functions.time import months_between_idx, utc_month
-from growthframe.operators.distribution import exact_quantiles, fixed_histogram, quartile_summary
+from growthframe.operators.distribution import fixed_histogram, flag_outliers, quartile_summary
 from growthframe.operators.tabular import enrich, time_trend
 from growthframe.session import dataset_dir
 from growthframe.sources.sinks import overwrite_table
@@ -76,11 +76,8 @@ def payment_amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_outliers(spark: SparkSession, tables_dir: str, frequent_over: int = 5) -> DataFrame:
     """Purchases above the 99th percentile of all purchases, or by users with many purchases."""
     p = purchases(TableSource(spark, tables_dir).read("payments"))
-    p99 = exact_quantiles(p, "amount", [], [0.99], ["p99"]).select("p99").scalar()
     per_user = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    flagged = (p.join(per_user, "user_id")
-               .withColumn("p99", p99)
-               .withColumn("big_amount", F.col("amount").cast("double") > F.col("p99"))
+    flagged = (flag_outliers(p, "amount", 0.99, flag="big_amount", threshold="p99").join(per_user, "user_id")
                .withColumn("frequent_buyer", F.col("_n") > frequent_over))
     return (flagged.where(F.col("big_amount") | F.col("frequent_buyer"))
             .select("payment_id", "user_id", "amount", "p99", "big_amount", "frequent_buyer"))

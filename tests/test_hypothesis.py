@@ -157,3 +157,30 @@ def test_update_by_key_tags(spark):
     assert tags == {1: "unchanged", 2: "unchanged", 3: "changed", 4: "inserted"}
     tags = {r.k: r.change for r in update_by_key(new, cur, ["k"], ["m"]).collect()}
     assert tags[4] == "removed"
+
+
+def test_roc_auc_hand_case_and_classification_metrics(spark):
+    from growthframe.operators.metrics import classification_metrics, roc_auc
+
+    df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1), (None, 1)], "s double, y int")
+    r = roc_auc(df, "y", "s").first()
+    assert (r.n, r.positives) == (4, 2) and r.auc == pytest.approx(0.875)
+    m = classification_metrics(df.withColumn("p", F.col("s") > 0.3), "y", "p").first()
+    assert (m.tp, m.fp, m.tn, m.fn) == (2, 1, 1, 1)
+    assert m.precision == pytest.approx(2 / 3) and m.recall == pytest.approx(2 / 3) and m.f1 == pytest.approx(2 / 3)
+
+
+def test_assign_cohorts_and_flag_outliers(spark):
+    import datetime as dt
+
+    from growthframe.operators.distribution import flag_outliers
+    from growthframe.plans.cohorts import assign_cohorts
+
+    utc = dt.timezone.utc
+    rows = [(1, dt.datetime(2025, 1, 31, 23, tzinfo=utc)), (1, dt.datetime(2025, 2, 1, 1, tzinfo=utc)),
+            (2, dt.datetime(2025, 3, 5, tzinfo=utc))]
+    out = {(r.u, r.age): r.cohort for r in assign_cohorts(spark.createDataFrame(rows, "u int, ts timestamp"), "u", "ts").collect()}
+    assert out == {(1, 0): dt.date(2025, 1, 1), (1, 1): dt.date(2025, 1, 1), (2, 0): dt.date(2025, 3, 1)}
+    vals = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
+    flagged = flag_outliers(vals, "v", 0.99).where("is_outlier").collect()
+    assert [r.v for r in flagged] == [100.0] and flagged[0].threshold == pytest.approx(99.01)
