@@ -38,14 +38,6 @@ def fs_ops(spark: SparkSession):
         def delete(p: str) -> None:
             fs(p).delete(path(p), True)
 
-        @staticmethod
-        def rename(src: str, dst: str) -> bool:
-            target = fs(dst)
-            parent = path(dst).getParent()
-            if not target.exists(parent):
-                target.mkdirs(parent)
-            return bool(target.rename(path(src), path(dst)))
-
         @staticmethod
         def list_dirs(p: str) -> list[str]:
             if not table_exists(spark, p):

@@ -1,10 +1,10 @@
 """Streaming session ingest: upsert each micro-batch into the month-partitioned session table.
 
 Per batch: resolve the batch to its latest row per session, merge it with the
-stored rows of only the months it touches, stage the merged months, then swap
-them in. A ``_READY`` marker makes the swap roll forward after a crash, and a
-per-batch commit marker makes a replayed batch a no-op, so stopping and
-restarting at any point leaves the same table.
+stored rows of only the months it touches, stage the merged months, then copy
+them over the table's month partitions. A ``_READY`` marker makes the copy roll
+forward after a crash, and a per-batch commit marker makes a replayed batch a
+no-op, so stopping and restarting at any point leaves the same table.
 """
 from __future__ import annotations
 
@@ -20,6 +20,11 @@ from growthframe.streaming.common import fs_ops, run_until_caught_up
 COLUMNS = [f.name for f in CLEAN_SESSION_SCHEMA.fields]
 
 
+def _replace_partition(spark: SparkSession, staged: str, target: str) -> None:
+    """Overwrite one table partition with its staged copy (Spark's own overwrite)."""
+    spark.read.schema(_part_schema()).parquet(staged).write.mode("overwrite").parquet(target)
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     ops = fs_ops(spark)
     commit = f"{table}/_commits/{batch_id}"
@@ -27,8 +32,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: st
         return
     staging = f"{table}/_staging/{batch_id}"
     if not ops.exists(f"{staging}/_READY"):
-        if ops.exists(staging):
-            ops.delete(staging)
+        # a replayed batch carries the same rows, so every staged month is simply rewritten
         fresh = normalize_sessions(latest_sessions(batch)).persist()
         fresh.where(~F.col("is_valid")).drop("is_valid").withColumn(
             "reason", F.lit("session_end before session_start")).write.mode("overwrite").parquet(
@@ -46,14 +50,12 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: st
              .write.mode("overwrite").parquet(f"{staging}/session_month={m.isoformat()}"))
         fresh.unpersist()
         ops.touch(f"{staging}/_READY")
+    # roll forward: copying a staged month is idempotent, so a stop here is repaired by the replay
     for name in ops.list_dirs(staging):
         if name.startswith("session_month="):
-            target = f"{table}/{name}"
-            if ops.exists(target):
-                ops.delete(target)
-            ops.rename(f"{staging}/{name}", target)
+            _replace_partition(spark, f"{staging}/{name}", f"{table}/{name}")
     ops.touch(commit)
-    ops.delete(staging)
+    ops.delete(staging)  # the batch's own staging folder, made above
 
 
 def _part_schema():

@@ -8,6 +8,7 @@ from growthframe.plans import payments, sessions, spend
 from growthframe.session import dataset_dir
 from tests.tables import payment, session, ts, write_tables
 
+# a made-up session feed: a re-send with a later end, an anonymous session, one ending before it starts
 FEED = [session(1, 7, ts(2025, 2, 1, 10), ts(2025, 2, 1, 10, 5), device=" iPhone ", ingested=ts(2025, 2, 1, 10, 6)),
         session(1, 7, ts(2025, 2, 1, 10), ts(2025, 2, 1, 10, 9), device=" iPhone ", ingested=ts(2025, 2, 3)),
         session(2, None, ts(2025, 2, 2), None, ingested=ts(2025, 2, 2)),

@@ -94,30 +94,25 @@ def test_sliding_windows_match_brute_force(spark):
 def test_session_upsert_rolls_forward_after_a_failed_swap(spark, monkeypatch):
     import pytest
 
-    from growthframe.streaming import common
-
     table = tempfile.mkdtemp(prefix="gf-upsert-") + "/table"
     quarantine = table + "_q"
     batch0 = spark.createDataFrame(FEED_A, RAW_SCHEMAS["app_sessions"])
     batch1 = spark.createDataFrame(FEED_B, RAW_SCHEMAS["app_sessions"])
     live.upsert_batch(spark, batch0, 0, table, quarantine)
 
-    real = common.fs_ops(spark)
-
-    class Failing(real):
-        calls = 0
+    real_replace = live._replace_partition
+    calls = []
 
-        @staticmethod
-        def rename(src, dst):
-            Failing.calls += 1
-            if Failing.calls == 1:
-                raise RuntimeError("executor lost during commit")  # made-up failure for the test
-            return real.rename(src, dst)
+    def failing_replace(spark_, staged, target):
+        calls.append(target)
+        if len(calls) == 1:
+            raise RuntimeError("executor lost during commit")  # made-up failure for the test
+        real_replace(spark_, staged, target)
 
-    monkeypatch.setattr(live, "fs_ops", lambda s: Failing)
+    monkeypatch.setattr(live, "_replace_partition", failing_replace)
     with pytest.raises(RuntimeError):
         live.upsert_batch(spark, batch1, 1, table, quarantine)
-    monkeypatch.setattr(live, "fs_ops", common.fs_ops)
+    monkeypatch.setattr(live, "_replace_partition", real_replace)
     live.upsert_batch(spark, batch1, 1, table, quarantine)     # the replayed batch finishes the swap
     live.upsert_batch(spark, batch1, 1, table, quarantine)     # and a second replay is a no-op
     got = sorted(live.read_session_table(spark, table).select(*live.COLUMNS).collect())
