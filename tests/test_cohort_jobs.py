@@ -9,7 +9,8 @@ from tests.tables import payment, session, ts, write_tables
 
 @pytest.fixture(scope="module")
 def economy(spark):
-    # user 1 pays 100 in January and 90 in March; user 2 pays 50 in January; January spend 200
+    # a made-up example: user 1 pays 100 in January and 90 in March; user 2 pays 50 in January;
+    # January spend 200
     return write_tables(
         spark,
         app_sessions=[session(1, 1, ts(2025, 1, 3), ts(2025, 1, 3, 0, 5), channel="Search_Ads "),
