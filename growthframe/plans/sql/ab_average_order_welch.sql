@@ -19,6 +19,8 @@ WITH e AS (
     FROM asg LEFT JOIN o USING (experiment, user_id) GROUP BY 1, 2, 3
 ), grid AS (
     SELECT range AS k FROM range(0, 40001)
+), bgrid AS (
+    SELECT range AS k FROM range(0, 200001)
 ), st AS (
     SELECT experiment,
            count(*) FILTER (WHERE arm = 'control') AS nc, count(*) FILTER (WHERE arm = 'treatment') AS nt,
@@ -40,13 +42,13 @@ WITH e AS (
 ), pv AS (
     SELECT experiment,
            least(CASE WHEN any_value(a) >= 1
-                THEN sum(CASE WHEN k = 0 THEN 0 ELSE CASE WHEN k = 40000 THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END
-                         * exp((a - 1) * ln(k * x / 40000) - 0.5 * ln(1 - k * x / 40000)) END)
-                     * (any_value(x) / 40000) / 3 / any_value(beta)
-                ELSE sum(CASE WHEN k = 0 OR k = 40000 THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END
-                         * pow(1 - x * pow(k / 40000.0, 1 / a), -0.5))
-                     / 40000 / 3 * pow(any_value(x), any_value(a)) / (any_value(a) * any_value(beta)) END, 1.0) AS p_value
-    FROM bx CROSS JOIN grid GROUP BY 1
+                THEN sum(CASE WHEN k = 0 THEN 0 ELSE CASE WHEN k = 200000 THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END
+                         * exp((a - 1) * ln(k * x / 200000) - 0.5 * ln(1 - k * x / 200000)) END)
+                     * (any_value(x) / 200000) / 3 / any_value(beta)
+                ELSE sum(CASE WHEN k = 0 OR k = 200000 THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END
+                         * pow(1 - x * pow(k / 200000.0, 1 / a), -0.5))
+                     / 200000 / 3 * pow(any_value(x), any_value(a)) / (any_value(a) * any_value(beta)) END, 1.0) AS p_value
+    FROM bx CROSS JOIN bgrid GROUP BY 1
 )
 SELECT experiment, CAST(nc AS BIGINT) AS n_control, CAST(nt AS BIGINT) AS n_treatment, mc AS mean_control,
        mt AS mean_treatment, t, df, pv.p_value
