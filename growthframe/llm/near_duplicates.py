@@ -185,13 +185,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = written(spread(docs).mapInArrow(_sketch, SKETCH), "shingle-sketches")
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    firsts = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
+    # tables that hot keys are joined with are written first: a join of two plain exchanges can be split
+    firsts = written(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "shingle-firsts")
     classes = written(known.join(firsts, ["set_a", "set_b"]).where("doc_id = first").select(
         "doc_id", "n_shingles", "bands", "signature"), "shingle-classes")
 
     banded = classes.select("doc_id", F.explode("bands").alias("key"))
-    leaders = banded.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where(
-        "leader != other").select("key", "leader")
+    leaders = written(banded.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where(
+        "leader != other").select("key", "leader"), "shingle-leaders")
     buckets = written(banded.join(leaders, "key"), "shingle-buckets")
     involved = buckets.select("doc_id").distinct()
     sets = written(spread(docs.join(involved, "doc_id", "left_semi")).mapInArrow(_sets, SETS), "shingle-sets")

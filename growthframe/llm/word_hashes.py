@@ -48,6 +48,17 @@ def _powers(size: int) -> list[np.ndarray]:
     return _POWERS
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span ``codes[start:stop]``, the same wherever the span lies.
+
+    The hash is a polynomial in the codes, read off one running sum over all of them.
+    """
+    up, down = _powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:len(codes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offset of each text (one more at the end)."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
@@ -60,8 +71,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One 64-bit hash per word of all texts, and where the words of each text begin.
 
-    Words are runs of bytes other than ASCII white space, with A-Z lower-cased. The hash is
-    a polynomial in the bytes, read off one running sum over the whole column.
+    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
     """
     data, offsets = text_bytes(texts)
     if not len(data):
@@ -75,11 +85,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = solid.copy()
     ends[:-1] &= ~solid[1:] | begins[1:]
     stops = np.flatnonzero(ends) + 1
-    up, down = _powers(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[:len(data)], out=sums[1:])
-    hashes = (sums[stops] - sums[starts]) * down[starts]
-    return mix(hashes + (stops - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    return span_hashes(_CODES[data], starts, stops), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
