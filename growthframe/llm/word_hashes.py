@@ -68,23 +68,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit hash per word of all texts, and where the words of each text begin.
-
-    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
-    """
-    data, offsets = text_bytes(texts)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts begin and end; no word reaches from one text into the next."""
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     solid = ~_IS_SPACE[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     first = offsets[:-1][np.diff(offsets) > 0]
     begins[first] = solid[first]
-    starts = np.flatnonzero(begins)
     ends = solid.copy()
     ends[:-1] &= ~solid[1:] | begins[1:]
-    stops = np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit hash per word of all texts, and where the words of each text begin.
+
+    Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
+    """
+    data, offsets = text_bytes(texts)
+    starts, stops = word_spans(data, offsets)
     return span_hashes(_CODES[data], starts, stops), np.searchsorted(starts, offsets)
 
 
