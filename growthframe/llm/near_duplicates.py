@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthframe.llm.components import connected_components
-from growthframe.llm.corpus import arrow_slices, fields, read_table, spread, written
+from growthframe.llm.corpus import NO_ID, arrow_slices, fields, read_table, spread, written
 from growthframe.llm.word_hashes import mix, shingle_sets
 
 BANDS, ROWS, BITS = 40, 5, 2
@@ -228,8 +228,13 @@ def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each component one document stays.
 
-    Rows that repeat a kept document's id word for word are copies too; one of them stays.
+    All columns stay as they are. Of rows that repeat an id one stays; rows without id do.
     """
-    decisions = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    known = docs.join(decisions, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).union(docs.where("doc_id is null"))
+    kept = near_duplicates(docs).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_doc"))
+    counts = written(kept.groupBy("_doc").agg(F.count(F.lit(1)).alias("n")), "kept-documents")
+    named = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    out = named.join(counts.select("_doc"), "_doc", "left_semi")
+    if not counts.where((F.col("n") > 1) & (F.col("_doc") != NO_ID)).isEmpty():
+        # texts are only shuffled again where ids do repeat
+        out = out.where(F.col("_doc") != NO_ID).dropDuplicates(["_doc"]).unionByName(out.where(F.col("_doc") == NO_ID))
+    return out.select(docs.columns)
