@@ -4,7 +4,7 @@ Two documents are linked when their sets of five-word shingles have a Jaccard si
 of 0.75 or more; linked documents form components, and the document with the smallest id
 of each component is the one to keep.
 
-1. Every text becomes a set of shingle hashes, and ``BANDS * ROWS`` minima of that set.
+1. Every text becomes a set of shingle hashes, and some hundred minima of that set.
    The lowest ``BITS`` bits of each minimum are packed into a short signature.
 2. Texts with equal sets are one class from here on, so thousands of copies cost one row.
 3. Classes that agree in all minima of a band share a bucket. Each is compared with the
@@ -12,7 +12,8 @@ of each component is the one to keep.
    band with a probability of about 2e-5.
 4. Where a bucket still holds members of different components, these are compared in
    blocks by the signatures: equal bits, corrected for chance collisions, estimate the
-   similarity, and pairs that may reach the threshold go on.
+   similarity. First only the most alike pairs that would join the components go on, twice;
+   then all pairs between components that may reach the threshold.
 5. Every link is confirmed on the full shingle sets.
 """
 from __future__ import annotations
@@ -29,15 +30,16 @@ from growthframe.llm.components import connected_components
 from growthframe.llm.corpus import NO_ID, arrow_slices, fields, read_table, spread, written
 from growthframe.llm.word_hashes import mix, shingle_sets
 
-BANDS, ROWS, BITS = 40, 5, 2
+BANDS, ROWS, BITS = 40, 5, 4
 SIMILAR_PERCENT = 75
-#: Signatures estimate a similarity with a standard error of about 0.04 at the threshold;
-#: pairs more than four errors below it are not looked at again.
-LEAST_ESTIMATE = 0.59
+#: Minima that serve the estimate alone. With those of the bands, its standard error at the
+#: threshold is 0.023; pairs more than 3.5 errors below the threshold are not looked at again.
+MORE_MINIMA = 200
+LEAST_ESTIMATE = 0.67
 #: Members of one bucket that are compared in one piece.
 BLOCK = 256
 
-_HASHES = BANDS * ROWS
+_HASHES = BANDS * ROWS + MORE_MINIMA
 _FACTORS = (mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
@@ -66,13 +68,13 @@ def pack_bits(low: np.ndarray) -> np.ndarray:
     """Signatures: the retained bits of each row of minima, packed into bytes."""
     spread_bits = ((low ^ (low >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BITS)
     planes = [((spread_bits >> np.uint32(b)) & np.uint32(1)).astype(np.uint8) for b in range(BITS)]
-    return np.packbits(np.stack(planes, 1).reshape(len(low), -1), axis=1)
+    return np.packbits(np.stack(planes, 2).reshape(len(low), -1), axis=1)
 
 
 def band_keys(low: np.ndarray) -> np.ndarray:
     """One 64-bit bucket key per band; keys of different bands do not meet."""
     keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None, :], len(low), 0)
-    grouped = low.reshape(len(low), BANDS, ROWS).astype(np.uint64)
+    grouped = low[:, :BANDS * ROWS].reshape(len(low), BANDS, ROWS).astype(np.uint64)
     for r in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + grouped[:, :, r])
     return keys
@@ -107,31 +109,73 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(ends, flat)], names=SETS.names)
 
 
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of two blocks that lie in different components and may reach the threshold."""
+def _spanning(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> list[int]:
+    """Of pairs of components, those that join them all, most alike first (Kruskal's algorithm)."""
+    top: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while top.setdefault(x, x) != x:
+            top[x] = x = top[top[x]]
+        return x
+
+    chosen = []
+    most = len(np.unique(np.concatenate([a, b]))) - 1
+    pairs = list(zip(a.tolist(), b.tolist()))
+    for k in np.argsort(-alike, kind="stable").tolist():
+        x, y = find(pairs[k][0]), find(pairs[k][1])
+        if x != y:
+            top[x] = y
+            chosen.append(k)
+            if len(chosen) == most:
+                break
+    return chosen
+
+
+def _compare(spanning: bool):
+    """Pairs of two blocks that lie in different components and may reach the threshold.
+
+    With ``spanning``, only as many as join the components of these blocks.
+    """
     chance = 0.5 ** BITS
-    for batch in batches:
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for left, right in zip(batch.column("left"), batch.column("right")):
-            ids, groups, sizes, bits = [], [], [], []
-            for side in (left.values, right.values):
-                ids.append(np.array(side.field("doc_id")))
-                groups.append(np.array(side.field("component")))
-                sizes.append(np.array(side.field("n_shingles"), float))
-                bits.append(np.frombuffer(b"".join(side.field("signature").to_pylist()), np.uint8)
-                            .reshape(len(side), -1))
-            differ = np.unpackbits(bits[0][:, None, :] ^ bits[1][None, :, :], axis=2)
-            planes = differ.reshape(len(ids[0]), len(ids[1]), _HASHES, BITS)
-            equal = 1 - planes.any(3).mean(2)
-            alike = (equal - chance) / (1 - chance) >= LEAST_ESTIMATE
-            alike &= groups[0][:, None] != groups[1][None, :]
-            ratio = sizes[0][:, None] / sizes[1][None, :]
-            alike &= (np.minimum(ratio, 1 / ratio) * 100 >= SIMILAR_PERCENT)
-            a, b = np.nonzero(alike)
-            found.append((np.minimum(ids[0][a], ids[1][b]), np.maximum(ids[0][a], ids[1][b])))
-        if found:
-            pairs = np.unique(np.concatenate([np.stack(p, 1) for p in found]), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    lowest = np.frombuffer(np.packbits(np.arange(64) % BITS == BITS - 1), np.uint64)[0]  # a bit per minimum
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[np.ndarray] = []
+            for key, left, right in zip(batch.column("key").to_pylist(), batch.column("left"), batch.column("right")):
+                ids, groups, sizes, bits, bands = [], [], [], [], []
+                for side in (left.values, right.values):
+                    ids.append(np.array(side.field("doc_id")))
+                    groups.append(np.array(side.field("component")))
+                    sizes.append(np.array(side.field("n_shingles"), float))
+                    packed = np.zeros((len(side), -(-_HASHES * BITS // 64) * 8), np.uint8)
+                    packed[:, :_HASHES * BITS // 8] = np.frombuffer(
+                        b"".join(side.field("signature").to_pylist()), np.uint8).reshape(len(side), -1)
+                    bits.append(packed.view(np.uint64))
+                    bands.append(np.array(side.field("bands").flatten()).reshape(len(side), BANDS))
+                unlike = np.zeros((len(ids[0]), len(ids[1])), np.uint16)
+                for word in range(bits[0].shape[1]):
+                    differ = bits[0][:, None, word] ^ bits[1][None, :, word]
+                    for _ in range(BITS - 1):  # one differing bit is enough
+                        differ |= (differ & ~lowest) >> np.uint64(1)
+                    unlike += np.bitwise_count(differ & lowest)
+                estimate = (1 - unlike / _HASHES - chance) / (1 - chance)
+                ratio = sizes[0][:, None] / sizes[1][None, :]
+                a, b = np.nonzero((estimate >= LEAST_ESTIMATE) & (groups[0][:, None] != groups[1][None, :])
+                                  & (np.minimum(ratio, 1 / ratio) * 100 >= SIMILAR_PERCENT))
+                if len(a):  # a pair that shares several buckets is looked at in the first alone
+                    first = np.argmax(bands[0][a] == bands[1][b], axis=1)
+                    here = bands[0][a, first] == key
+                    a, b = a[here], b[here]
+                if spanning and len(a):
+                    chosen = _spanning(groups[0][a], groups[1][b], estimate[a, b])
+                    a, b = a[chosen], b[chosen]
+                found.append(np.stack([np.minimum(ids[0][a], ids[1][b]), np.maximum(ids[0][a], ids[1][b])], 1))
+            if found:
+                pairs = np.unique(np.concatenate(found), axis=0)
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return compare
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -160,16 +204,16 @@ def _blocks(buckets: DataFrame, components: DataFrame, classes: DataFrame) -> Da
                                        F.count(F.lit(1)).alias("n")).where(
         (F.col("least") != F.col("most")) & (F.col("n") > 2))  # of two, one is the first member
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.join(mixed, "key").join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
+    members = members.join(mixed, "key").join(classes, "doc_id")
     blocks = members.select("key", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("block"), F.struct(
-        "doc_id", "component", "n_shingles", "signature").alias("member")).groupBy("key", "parts", "block").agg(
+        "doc_id", "component", "n_shingles", "signature", "bands").alias("member")).groupBy("key", "parts", "block").agg(
         F.collect_list("member").alias("members"))
     # each block meets itself and the blocks after it: both are sent to a place of their own
     left = blocks.select("key", F.col("members").alias("left"), F.col("block").alias("i"), F.explode(
         F.sequence("block", F.col("parts") - 1)).alias("j"))
     right = blocks.select("key", F.col("members").alias("right"), F.col("block").alias("j"), F.explode(
         F.sequence(F.lit(0).cast("long"), "block")).alias("i"))
-    return left.join(right, ["key", "i", "j"]).select("left", "right")
+    return left.join(right, ["key", "i", "j"]).select("key", "left", "right")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,8 +247,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = connected_components(links)
     links = written(links.union(_confirmed(_apart(stars.distinct(), components), sets)), "links")
     components = connected_components(links)
-    rest = _blocks(buckets, components, classes).mapInArrow(_compare, "a long, b long").distinct()
-    links = links.union(_confirmed(rest, sets))
+    # as long as that finds links, only pairs that would join all components of a block are confirmed
+    for spanning in (True, True, False):
+        rest = _blocks(buckets, components, classes).mapInArrow(_compare(spanning), "a long, b long").distinct()
+        links = written(links.union(_confirmed(rest, sets)), "links")
+        components = connected_components(links)
 
     # a document that appears with several texts joins their classes
     owners = known.join(firsts, ["set_a", "set_b"]).select("doc_id", "first")
