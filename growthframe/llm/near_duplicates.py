@@ -36,16 +36,20 @@ SIMILAR_PERCENT = 75
 #: threshold is 0.023; pairs more than 3.5 errors below the threshold are not looked at again.
 MORE_MINIMA = 200
 LEAST_ESTIMATE = 0.67
+#: Size of the bit table that says whose full sets are needed: 8 MB, for any number of documents.
+#: Documents that share a bit with a needed one are prepared in vain, nothing more.
+TABLE_BITS = 26
 #: Members of one bucket that are compared in one piece.
 BLOCK = 256
 
 _HASHES = BANDS * ROWS + MORE_MINIMA
+_SHORT = 0x7FFFFFFF  # the bits of a bucket key that tell a pair's buckets apart
 _FACTORS = (mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 SKETCH = fields(("doc_id", T.LongType()), ("n_shingles", T.LongType()), ("set_a", T.LongType()),
                 ("set_b", T.LongType()), ("bands", T.ArrayType(T.LongType())), ("signature", T.BinaryType()))
-SETS = fields(("doc_id", T.LongType()), ("shingles", T.ArrayType(T.LongType())))
+SETS = fields(("doc_id", T.LongType()), ("shingles", T.ArrayType(T.IntegerType())))
 
 
 def minima(sets: list[np.ndarray]) -> np.ndarray:
@@ -101,12 +105,40 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=SKETCH.names)
 
 
-def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrow_slices(batches):
-        sets = shingle_sets(batch.column("text"))
-        ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-        flat = pa.array(np.concatenate(sets).view(np.int64)) if sets else pa.array([], pa.int64())
-        yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(ends, flat)], names=SETS.names)
+def _table_place(ids: np.ndarray) -> np.ndarray:
+    return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def _needed(ids: DataFrame) -> np.ndarray:
+    """The bit table of ``ids``, put together on the executors from the places that are set."""
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = _table_place(np.array(batch.column(0)))
+            yield pa.record_batch([pa.array(place >> 5), pa.array(np.int64(1) << (place & 31))], names=["word", "bit"])
+
+    words = ids.mapInArrow(places, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table
+
+
+def _sets(needed: np.ndarray):
+    """Full shingle sets of the documents in the table, as 32-bit hashes.
+
+    Two different shingles of a pair of 200-word texts coincide once in 100,000 pairs.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow_slices(batches):
+            place = _table_place(np.array(batch.column("doc_id").fill_null(0)))
+            wanted = (needed[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+            batch = batch.filter(pa.array(wanted))
+            if batch.num_rows:
+                sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in shingle_sets(batch.column("text"))]
+                ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+                yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(
+                    ends, pa.array(np.concatenate(sets).view(np.int32)))], names=SETS.names)
+
+    return run
 
 
 def _spanning(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> list[int]:
@@ -165,7 +197,7 @@ def _compare(spanning: bool):
                                   & (np.minimum(ratio, 1 / ratio) * 100 >= SIMILAR_PERCENT))
                 if len(a):  # a pair that shares several buckets is looked at in the first alone
                     first = np.argmax(bands[0][a] == bands[1][b], axis=1)
-                    here = bands[0][a, first] == key
+                    here = bands[0][a, first] == key & _SHORT
                     a, b = a[here], b[here]
                 if spanning and len(a):
                     chosen = _spanning(groups[0][a], groups[1][b], estimate[a, b])
@@ -206,7 +238,8 @@ def _blocks(buckets: DataFrame, components: DataFrame, classes: DataFrame) -> Da
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     members = members.join(mixed, "key").join(classes, "doc_id")
     blocks = members.select("key", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("block"), F.struct(
-        "doc_id", "component", "n_shingles", "signature", "bands").alias("member")).groupBy("key", "parts", "block").agg(
+        "doc_id", "component", "n_shingles", "signature", F.transform("bands", lambda band: band.bitwiseAND(
+            F.lit(_SHORT)).cast("int")).alias("bands")).alias("member")).groupBy("key", "parts", "block").agg(
         F.collect_list("member").alias("members"))
     # each block meets itself and the blocks after it: both are sent to a place of their own
     left = blocks.select("key", F.col("members").alias("left"), F.col("block").alias("i"), F.explode(
@@ -238,8 +271,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = written(banded.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where(
         "leader != other").select("key", "leader"), "shingle-leaders")
     buckets = written(banded.join(leaders, "key"), "shingle-buckets")
-    involved = buckets.select("doc_id").distinct()
-    sets = written(spread(docs.join(involved, "doc_id", "left_semi")).mapInArrow(_sets, SETS), "shingle-sets")
+    sets = written(spread(docs).mapInArrow(_sets(_needed(buckets.select("doc_id").distinct())), SETS), "shingle-sets")
 
     stars = buckets.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
