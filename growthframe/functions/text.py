@@ -5,16 +5,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def strip(col: Column | str) -> Column:
+    """Remove white space of any kind, tabs and line ends included, from both ends."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\x0b\f\r\u00a0"))
+
+
 def norm_label(col: Column | str) -> Column:
-    """Trim and lower-case a categorical label."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(col))
+    """Strip and lower-case a categorical label."""
+    return F.lower(strip(col))
 
 
 def norm_code(col: Column | str) -> Column:
-    """Trim and upper-case a code."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(col))
+    """Strip and upper-case a code."""
+    return F.upper(strip(col))
 
 
 def clean_text(col: Column | str) -> Column:

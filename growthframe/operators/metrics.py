@@ -38,7 +38,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) != 1).alias("_q"))
     ranked = exclusive_prefix_sums(counts, [], "_v", ["_q"])
     agg = ranked.agg(F.sum(F.col("_p") + F.col("_q")).alias("n"), F.sum("_p").alias("positives"),
-                     F.sum("_q").alias("_neg"), F.sum(F.col("_p") * (F.col("_q_before") + F.col("_q") / 2.0)).alias("_wins"))
+                     F.sum("_q").alias("_neg"), F.sum(F.col("_p").cast("double") * (F.col("_q_before") + F.col("_q") / 2.0)).alias("_wins"))
     return agg.select(F.col("n").cast("long").alias("n"), F.col("positives").cast("long").alias("positives"),
                       F.when((F.col("positives") > 0) & (F.col("_neg") > 0),
-                             F.col("_wins") / (F.col("positives") * F.col("_neg"))).alias("auc"))
+                             F.col("_wins") / (F.col("positives").cast("double") * F.col("_neg"))).alias("auc"))

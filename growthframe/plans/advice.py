@@ -138,7 +138,7 @@ def advice_collocations(spark: SparkSession, tables_dir: str, min_count: int = 2
     left = counts.groupBy("lemma_1").agg(F.sum("occurrences").alias("_cx"))
     right = counts.groupBy("lemma_2").agg(F.sum("occurrences").alias("_cy"))
     scored = (counts.where(F.col("occurrences") >= min_count).join(left, "lemma_1").join(right, "lemma_2")
-              .withColumn("pmi", F.log2(F.col("occurrences").cast("double") * n / (F.col("_cx") * F.col("_cy")))))
+              .withColumn("pmi", F.log2(F.col("occurrences").cast("double") * n / (F.col("_cx").cast("double") * F.col("_cy")))))
     best = top_k(scored, [F.col("pmi").desc(), F.col("lemma_1"), F.col("lemma_2")], k)
     return best.select("rank", F.col("lemma_1").alias("first"), F.col("lemma_2").alias("second"),
                        "occurrences", "pmi")

@@ -2,8 +2,9 @@
 
 Each stage writes its tables (idempotent overwrites) and then a small marker
 with its row counts. A rerun skips stages whose marker exists, so a stop at any
-point resumes at the first unfinished stage and no table is written twice by a
-completed run. A run log with stage timings is written next to the markers.
+point resumes at the first unfinished stage and no table is written twice by one
+run. Once all stages have finished, the next call starts a new run, which takes in what has
+arrived since. A run log with stage timings is written next to the markers.
 """
 from __future__ import annotations
 
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from growthframe.plans import experiments, loyalty, payments, reports, sessions, spend
 from growthframe.session import dataset_dir
 from growthframe.sources.sinks import table_exists
+from growthframe.streaming.common import fs_ops
 
 STAGES = ["ingest_sessions", "ingest_payments", "ingest_ad_spend", "ingest_basket_lines", "ingest_exposures",
           "monthly_report_refresh"]
@@ -45,8 +47,11 @@ def _run_stage(spark: SparkSession, tables_dir: str, stage: str, month: str) ->
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, month: str = reports.DEFAULT_MONTH,
                     run_id: str | None = None) -> DataFrame:
-    """Run (or resume) the nightly stages for ``month``; one row per stage with its counts."""
-    run_dir = dataset_dir(spark, tables_dir, "nightly", run_id or f"month={month}")
+    """Run the nightly stages for ``month``, or resume an unfinished run; one row per stage with its counts."""
+    runs = dataset_dir(spark, tables_dir, "nightly", run_id or f"month={month}")
+    last = max((int(name.removeprefix("run=")) for name in fs_ops(spark).list_dirs(runs)), default=0)
+    finished = all(table_exists(spark, f"{runs}/run={last}/stages/{stage}/_SUCCESS") for stage in STAGES)
+    run_dir = f"{runs}/run={last + finished}"
     for order, stage in enumerate(STAGES):
         marker = f"{run_dir}/stages/{stage}"
         if table_exists(spark, f"{marker}/_SUCCESS"):

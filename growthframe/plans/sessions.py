@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthframe.functions.stats import ratio
-from growthframe.functions.text import norm_label
+from growthframe.functions.text import norm_label, strip
 from growthframe.functions.time import (calendar, seconds_between, utc_date, utc_month, week_start)
 from growthframe.operators.dedup import latest_per_key
 from growthframe.operators.distribution import column_profile, exact_quantiles
@@ -116,20 +116,22 @@ def sessionize(sessions: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Dat
                          F.timestamp_micros("e").alias("visit_end"), "sessions", "page_views")
 
 
-UTM_SCHEMA = T.StructType([T.StructField("utm_source", T.StringType()),
-                           T.StructField("utm_medium", T.StringType()),
-                           T.StructField("utm_campaign", T.StringType()),
-                           T.StructField("_corrupt", T.StringType())])
+UTM_FIELDS = ("utm_source", "utm_medium", "utm_campaign")
+UTM_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in UTM_FIELDS]))
 
 
 def parse_utm(sessions: DataFrame) -> DataFrame:
-    """Typed UTM fields from the JSON payload; ``is_malformed`` when it is not a complete object."""
-    parsed = F.from_json("utm", UTM_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    is_object = F.trim("utm").startswith("{")
-    df = sessions.where(F.col("utm").isNotNull()).withColumn("_p", parsed)
-    bad = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | ~is_object
+    """Typed UTM fields from the JSON payload; ``is_malformed`` when it is not a complete object.
+
+    The payload is read as the only element of an array, so text after the object, which
+    the parser would not look at otherwise, makes it malformed.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), F.col("utm"), F.lit("]")), UTM_SCHEMA,
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    df = sessions.where(F.col("utm").isNotNull()).withColumn("_all", parsed).withColumn("_p", F.get("_all", F.lit(0)))
+    bad = F.col("_p").isNull() | (F.size("_all") != 1) | ~strip("utm").startswith("{")
     return df.select("session_id", "utm", bad.alias("is_malformed"),
-                     *[F.when(~bad, F.col(f"_p.{c}")).alias(c) for c in ("utm_source", "utm_medium", "utm_campaign")])
+                     *[F.when(~bad, F.col(f"_p.{c}")).alias(c) for c in UTM_FIELDS])
 
 
 # ---------------------------------------------------------------- jobs

@@ -37,18 +37,21 @@ def ingest_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Stored rows are merged with the new reports by (spend_date, campaign_id), the
     later ``reported_at`` winning, so reports arriving in later runs replace older
-    figures and a rerun of the same input changes nothing.
+    figures and a rerun of the same input changes nothing. Latest reports without a cost
+    are stored as well, in a history beside the table, so that no older report replaces them.
     """
     raw = TableSource(spark, tables_dir).read("ad_spend")
     fresh = resolve_reports(raw)
     table = dataset_dir(spark, tables_dir, "ad_spend")
-    stored = read_table_or_empty(spark, table, SPEND_SCHEMA)
+    history = dataset_dir(spark, tables_dir, "ad_spend_history")
+    stored = read_table_or_empty(spark, history, SPEND_SCHEMA)
     merged = latest_per_key(
         stored.select(*[c.name for c in SPEND_SCHEMA.fields]).unionByName(fresh),
         ["spend_date", "campaign_id"], F.struct("reported_at", "restatements"),
-        ["channel", "cost", "reported_at", "restatements"]).where(F.col("cost").isNotNull())
+        ["channel", "cost", "reported_at", "restatements"])
     merged = reliable_checkpoint(merged)
-    overwrite_table(merged, table)
+    overwrite_table(merged, history)
+    overwrite_table(merged.where(F.col("cost").isNotNull()), table)
     overwrite_table(fresh.where(F.col("cost").isNull()).withColumn("reason", F.lit("cost is NULL")),
                     dataset_dir(spark, tables_dir, "ad_spend_quarantine"))
     return spark.read.schema(SPEND_SCHEMA).parquet(table)

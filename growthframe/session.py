@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,7 +58,9 @@ def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for tables derived from one input folder: ``<work>/growthframe/<key>/<parts>``."""
     import hashlib
 
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    is_uri = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", tables_dir)  # does not depend on the working directory
+    place = tables_dir.rstrip("/") if is_uri else os.path.abspath(tables_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([work_dir(spark), "growthframe", key, *parts])
 
 

@@ -1,16 +1,15 @@
 """Hourly purchase revenue from the payment stream with a 48-hour lateness rule.
 
 A row is late when its ``paid_at`` is more than 48 hours before the largest
-``paid_at`` among rows ingested strictly earlier. That running maximum is exact
-per row: within a micro-batch it is a two-level scan over ``ingested_at`` (per
-minute of arrival, plus carries from earlier minutes), and across batches it is
-carried in a tiny per-batch state record. Each payment counts once, at its first
-arrival (copies of a payment share its arrival time, so they are dropped within
-the batch or by the stream's deduplication state).
+``paid_at`` among rows ingested strictly earlier. Each payment counts once, at its
+first arrival.
 
-Per batch the job writes its hourly partial sums, its late rows and its state
-record into folders named by the batch id; a replayed batch overwrites them, so
-restarts never double count. The result sums the partials per hour.
+Micro-batches only append the arrivals, reduced to one small row per payment, in folders
+named by the batch id; a replayed batch overwrites its own folder, so restarts never double
+count. Lateness is judged by ``ingested_at`` over all arrivals once the stream has caught up,
+so files may come in any order: no row is lost to a watermark, and late rows go to a table of
+their own. The running maximum is exact per row: a two-level scan over ``ingested_at`` (per
+minute of arrival, plus carries from earlier minutes).
 """
 from __future__ import annotations
 
@@ -20,17 +19,19 @@ from pyspark.sql import types as T
 
 from growthframe.functions.text import norm_label
 from growthframe.functions.time import utc_hour
-from growthframe.session import dataset_dir
+from growthframe.session import dataset_dir, reliable_checkpoint
+from growthframe.sources.sinks import overwrite_table, read_table_or_empty
 from growthframe.sources.tables import TableSource
-from growthframe.streaming.common import fs_ops, run_until_caught_up
+from growthframe.streaming.common import run_until_caught_up
 
 LATENESS_US = 48 * 3600 * 1_000_000
-STATE_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_paid_us", T.LongType())])
-PART_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("purchases", T.LongType()),
-                            T.StructField("revenue", T.DecimalType(18, 2))])
+ARRIVAL_SCHEMA = T.StructType([
+    T.StructField("payment_id", T.LongType()), T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("paid_at", T.TimestampType()), T.StructField("status", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2))])
 
 
-def flag_late(rows: DataFrame, carried_max_us: F.Column) -> DataFrame:
+def flag_late(rows: DataFrame) -> DataFrame:
     """Add ``late`` to payment rows: paid_at more than 48 h behind the max paid_at ingested strictly earlier."""
     r = rows.withColumn("_ing", F.unix_micros("ingested_at")).withColumn("_paid", F.unix_micros("paid_at")) \
             .withColumn("_chunk", F.floor(F.col("_ing") / F.lit(60_000_000)))
@@ -40,44 +41,27 @@ def flag_late(rows: DataFrame, carried_max_us: F.Column) -> DataFrame:
     before = Window.partitionBy(F.lit(0)).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_carry", F.max("_cmax").over(before))  # one row per arrival minute
     r = r.join(chunks.select("_chunk", "_carry"), "_chunk")
-    prior = F.greatest("_local", "_carry", carried_max_us)
+    prior = F.greatest("_local", "_carry")
     return (r.withColumn("late", F.coalesce(F.col("_paid") < prior - F.lit(LATENESS_US), F.lit(False)))
-            .drop("_ing", "_chunk", "_local", "_carry"))
+            .drop("_ing", "_paid", "_chunk", "_local", "_carry"))
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    ops = fs_ops(spark)
-    state_dir = f"{root}/state"
-    earlier = [int(n.split("=")[1]) for n in ops.list_dirs(state_dir) if n.startswith("batch_id=")]
-    earlier = [b for b in earlier if b < batch_id]
-    if earlier:
-        carried = (spark.read.schema(STATE_SCHEMA).parquet(state_dir).where(F.col("batch_id") < batch_id)
-                   .select(F.max("max_paid_us")).scalar())
-    else:
-        carried = F.lit(None).cast("long")
-    rows = batch.dropDuplicates(["payment_id"])
-    flagged = flag_late(rows, carried).persist()
-    purchases = flagged.where(~F.col("late") & (norm_label("status") == "succeeded") & F.col("amount").isNotNull())
-    parts = purchases.groupBy(utc_hour("paid_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(18,2)").alias("revenue"))
-    parts.write.mode("overwrite").parquet(f"{root}/parts/batch_id={batch_id}")
-    flagged.where("late").drop("_paid").write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
-    state = flagged.agg(F.max("_paid").alias("max_paid_us"))
-    state.select(F.coalesce("max_paid_us", F.lit(None).cast("long")).alias("max_paid_us")).write.mode(
-        "overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-    flagged.unpersist()
+def first_arrivals(payments: DataFrame) -> DataFrame:
+    """One row per payment: its first arrival."""
+    rest = [f.name for f in ARRIVAL_SCHEMA.fields if f.name != "payment_id"]
+    return payments.groupBy("payment_id").agg(F.min(F.struct(*rest)).alias("first")).select("payment_id", "first.*")
 
 
 def live_revenue_hourly(spark: SparkSession, tables_dir: str, stream_root: str | None = None,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Run the payment stream until caught up; hourly purchases and revenue of on-time rows."""
     root = stream_root or dataset_dir(spark, tables_dir, "live_revenue")
-    stream = (TableSource(spark, tables_dir).stream("payments", max_files_per_trigger)
-              .withWatermark("ingested_at", "1 hour").dropDuplicatesWithinWatermark(["payment_id"]))
-    run_until_caught_up(stream, lambda df, bid: process_batch(spark, df, bid, root),
-                        f"{root}/checkpoint", "live_revenue_hourly")
-    if not fs_ops(spark).list_dirs(f"{root}/parts"):
-        return spark.createDataFrame([], PART_SCHEMA)
-    parts = spark.read.schema(PART_SCHEMA).parquet(f"{root}/parts")
-    return parts.groupBy("hour_start").agg(F.sum("purchases").cast("long").alias("purchases"),
-                                           F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+    stream = TableSource(spark, tables_dir).stream("payments", max_files_per_trigger)
+    run_until_caught_up(stream, lambda df, batch_id: first_arrivals(df).write.mode("overwrite").parquet(
+        f"{root}/arrivals/batch_id={batch_id}"), f"{root}/checkpoint", "live_revenue_hourly")
+    arrivals = first_arrivals(read_table_or_empty(spark, f"{root}/arrivals", ARRIVAL_SCHEMA))
+    flagged = reliable_checkpoint(flag_late(arrivals))
+    overwrite_table(flagged.where("late"), f"{root}/late")
+    purchases = flagged.where(~F.col("late") & (norm_label("status") == "succeeded") & F.col("amount").isNotNull())
+    return purchases.groupBy(utc_hour("paid_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(18,2)").alias("revenue"))

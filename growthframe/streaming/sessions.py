@@ -1,81 +1,45 @@
-"""Streaming session ingest: upsert each micro-batch into the month-partitioned session table.
+"""Streaming session ingest: arrivals are appended per micro-batch and resolved once caught up.
 
-Per batch: resolve the batch to its latest row per session, merge it with the
-stored rows of only the months it touches, stage the merged months, then copy
-them over the table's month partitions. A ``_READY`` marker makes the copy roll
-forward after a crash, and a per-batch commit marker makes a replayed batch a
-no-op, so stopping and restarting at any point leaves the same table.
+Each micro-batch is reduced to its latest row per session and written to a folder of its
+own, named by the batch id, so a replayed batch overwrites exactly what it wrote before. The
+session table is then resolved from all arrivals by the same rules as the batch ingest.
+Rows that turn out invalid stay among the arrivals, so an older arrival that comes later
+can't bring its session back, and files may come in any order.
 """
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthframe.operators.dedup import latest_per_key
 from growthframe.plans.sessions import CLEAN_SESSION_SCHEMA, latest_sessions, normalize_sessions
 from growthframe.session import dataset_dir
-from growthframe.sources.tables import TableSource
-from growthframe.streaming.common import fs_ops, run_until_caught_up
+from growthframe.sources.sinks import overwrite_table, read_table_or_empty
+from growthframe.sources.tables import RAW_SCHEMAS, TableSource
+from growthframe.streaming.common import run_until_caught_up
 
 COLUMNS = [f.name for f in CLEAN_SESSION_SCHEMA.fields]
 
 
-def _replace_partition(spark: SparkSession, staged: str, target: str) -> None:
-    """Overwrite one table partition with its staged copy (Spark's own overwrite)."""
-    spark.read.schema(_part_schema()).parquet(staged).write.mode("overwrite").parquet(target)
+def append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write the latest arrivals of one micro-batch; a replay replaces them."""
+    latest_sessions(batch).write.mode("overwrite").parquet(f"{root}/arrivals/batch_id={batch_id}")
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    ops = fs_ops(spark)
-    commit = f"{table}/_commits/{batch_id}"
-    if ops.exists(commit):
-        return
-    staging = f"{table}/_staging/{batch_id}"
-    if not ops.exists(f"{staging}/_READY"):
-        # a replayed batch carries the same rows, so every staged month is simply rewritten
-        fresh = normalize_sessions(latest_sessions(batch)).persist()
-        fresh.where(~F.col("is_valid")).drop("is_valid").withColumn(
-            "reason", F.lit("session_end before session_start")).write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id}")
-        months = [r[0] for r in fresh.select("session_month").distinct().collect()]  # months touched: few
-        for m in months:
-            part = f"{table}/session_month={m.isoformat()}"
-            new = fresh.where(F.col("session_month") == F.lit(m))
-            if ops.exists(part):
-                old = (spark.read.schema(_part_schema()).parquet(part)
-                       .withColumn("session_month", F.lit(m)).withColumn("is_valid", F.lit(True)))
-                new = old.select(*COLUMNS, "is_valid").unionByName(new.select(*COLUMNS, "is_valid"))
-            merged = latest_per_key(new, ["session_id"], "ingested_at", [c for c in COLUMNS if c != "session_id"] + ["is_valid"])
-            (merged.where("is_valid").select(*[c for c in COLUMNS if c != "session_month"])
-             .write.mode("overwrite").parquet(f"{staging}/session_month={m.isoformat()}"))
-        fresh.unpersist()
-        ops.touch(f"{staging}/_READY")
-    # roll forward: copying a staged month is idempotent, so a stop here is repaired by the replay
-    for name in ops.list_dirs(staging):
-        if name.startswith("session_month="):
-            _replace_partition(spark, f"{staging}/{name}", f"{table}/{name}")
-    ops.touch(commit)
-    ops.delete(staging)  # the batch's own staging folder, made above
-
-
-def _part_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType([f for f in CLEAN_SESSION_SCHEMA.fields if f.name != "session_month"])
-
-
-def read_session_table(spark: SparkSession, table: str) -> DataFrame:
-    if not any(n.startswith("session_month=") for n in fs_ops(spark).list_dirs(table)):
-        return spark.createDataFrame([], CLEAN_SESSION_SCHEMA)
-    return spark.read.schema(CLEAN_SESSION_SCHEMA).option("basePath", table).parquet(f"{table}/session_month=*")
+def resolve_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Write the session table, by month, and the quarantine table from all arrivals; returns the table."""
+    arrivals = read_table_or_empty(spark, f"{root}/arrivals", RAW_SCHEMAS["app_sessions"])
+    resolved = normalize_sessions(latest_sessions(arrivals))
+    overwrite_table(resolved.where("is_valid").drop("is_valid"), f"{root}/table", ["session_month"])
+    overwrite_table(resolved.where(~F.col("is_valid")).drop("is_valid").withColumn(
+        "reason", F.lit("session_end before session_start")), f"{root}/quarantine")
+    return spark.read.schema(CLEAN_SESSION_SCHEMA).parquet(f"{root}/table")
 
 
 def live_session_ingest(spark: SparkSession, tables_dir: str, stream_root: str | None = None,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Run the session stream until it has caught up and return the session table."""
     root = stream_root or dataset_dir(spark, tables_dir, "live_sessions")
-    table, quarantine = f"{root}/table", f"{root}/quarantine"
     stream = TableSource(spark, tables_dir).stream("app_sessions", max_files_per_trigger)
-    run_until_caught_up(stream, lambda df, bid: upsert_batch(spark, df, bid, table, quarantine),
-                        f"{root}/checkpoint", "live_session_ingest")
-    return read_session_table(spark, table).select(*COLUMNS)
+    run_until_caught_up(stream, lambda df, batch_id: append_batch(df, batch_id, root), f"{root}/checkpoint",
+                        "live_session_ingest")
+    return resolve_arrivals(spark, root).select(*COLUMNS)

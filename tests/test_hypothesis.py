@@ -184,3 +184,13 @@ def test_assign_cohorts_and_flag_outliers(spark):
     vals = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
     flagged = flag_outliers(vals, "v", 0.99).where("is_outlier").collect()
     assert [r.v for r in flagged] == [100.0] and flagged[0].threshold == pytest.approx(99.01)
+
+
+def test_counts_whose_products_exceed_64_bits(spark):
+    """Counts of five billion per cell, as a very large table would give."""
+    from growthframe.operators.hypothesis import chi_square_independence
+
+    n = 5_000_000_000
+    cells = spark.createDataFrame([(r, c, n) for r in "ab" for c in "xy"], "r string, c string, n long")
+    row = chi_square_independence(cells, "r", "c", "n").first()
+    assert row.n == 4 * n and row.df == 1 and abs(row.chi2) < 1e-3 * n ** 0.5

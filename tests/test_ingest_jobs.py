@@ -1,5 +1,6 @@
 """Ingest laws: latest arrival wins, copies change nothing, invalid rows set aside, reruns idempotent."""
 import os
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def test_nightly_run_resumes_at_the_first_unfinished_stage(spark, sf0001):
     run = "test-" + os.path.basename(tempfile.mkdtemp())
     first = {r.stage: (r.rows_written, r.quarantined) for r in nightly.nightly_refresh(spark, sf0001, run_id=run).collect()}
     assert list(first) and set(first) == set(nightly.STAGES)
-    stage_dir = dataset_dir(spark, sf0001, "nightly", run, "stages")
+    stage_dir = dataset_dir(spark, sf0001, "nightly", run, "run=0", "stages")
     # a stop before the last two stages finished: their markers are missing
     for stage in nightly.STAGES[-2:]:
         shutil.rmtree(f"{stage_dir}/{stage}")
@@ -97,3 +98,35 @@ def test_nightly_run_resumes_at_the_first_unfinished_stage(spark, sf0001):
     again = {r.stage: (r.rows_written, r.quarantined) for r in nightly.nightly_refresh(spark, sf0001, run_id=run).collect()}
     assert again == first
     assert all(os.path.getmtime(f"{stage_dir}/{s}/_SUCCESS") == t for s, t in before.items())
+
+
+def test_nightly_run_after_a_finished_one_takes_in_new_rows(spark, monkeypatch):
+    from growthframe.plans import nightly
+
+    seen = iter(range(1, 100))
+    monkeypatch.setattr(nightly, "STAGES", ["ingest_sessions"])
+    monkeypatch.setattr(nightly, "_run_stage", lambda *_: (next(seen), 0))
+    root = tempfile.mkdtemp(prefix="gf-nightly-")
+    assert [nightly.nightly_refresh(spark, root).first().rows_written for _ in range(3)] == [1, 2, 3]
+
+
+def test_dataset_folder_of_a_uri_does_not_depend_on_the_working_directory(spark, monkeypatch, tmp_path):
+    here = dataset_dir(spark, "s3a://bucket/raw", "sessions")
+    monkeypatch.chdir(tmp_path)
+    assert dataset_dir(spark, "s3a://bucket/raw/", "sessions") == here
+
+
+def test_payloads_that_are_not_one_complete_object_are_malformed(spark):
+    good = ['{"utm_source":"x"}', '\n {"utm_source":"x"} \t', '{"utm_source":"x","other":{"a":[1]}}']
+    bad = ['{"utm_source":"x"} trailing', '{"utm_source":"x"}}', "{'utm_source':'x'}", '{"utm_source":"x"', '["x"]', "1", "",
+           '{"utm_source":"x"},{"utm_source":"y"}']
+    df = spark.createDataFrame(list(enumerate(good + bad)), "session_id long, utm string")
+    got = {r.session_id: (r.is_malformed, r.utm_source) for r in sessions.parse_utm(df).collect()}
+    assert got == {k: (False, "x") if k < len(good) else (True, None) for k in range(len(good + bad))}
+
+
+def test_labels_lose_tabs_and_line_ends(spark):
+    from growthframe.functions.text import norm_code, norm_label
+
+    df = spark.createDataFrame([("\t Succeeded\n",)], "s string")
+    assert df.select(norm_label("s"), norm_code("s")).first() == ("succeeded", "SUCCEEDED")

@@ -107,3 +107,8 @@ def test_campaign_reach_within_bounds(spark, sf001):
     assert set(est) == set(exact)
     for k, v in exact.items():
         assert est[k] == v if v < 100 else abs(est[k] - v) <= 0.05 * v
+
+
+def test_hash_split_does_not_depend_on_the_structure_of_ids(spark):
+    ids = spark.range(4000).selectExpr("id * 4 AS k")
+    assert 0.23 < churn.hash_split(ids, "k", 0.25).selectExpr("avg(cast(is_test AS int))").first()[0] < 0.27

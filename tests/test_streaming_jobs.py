@@ -91,30 +91,23 @@ def test_sliding_windows_match_brute_force(spark):
     assert got == want
 
 
-def test_session_upsert_rolls_forward_after_a_failed_swap(spark, monkeypatch):
-    import pytest
-
-    table = tempfile.mkdtemp(prefix="gf-upsert-") + "/table"
-    quarantine = table + "_q"
-    batch0 = spark.createDataFrame(FEED_A, RAW_SCHEMAS["app_sessions"])
-    batch1 = spark.createDataFrame(FEED_B, RAW_SCHEMAS["app_sessions"])
-    live.upsert_batch(spark, batch0, 0, table, quarantine)
-
-    real_replace = live._replace_partition
-    calls = []
-
-    def failing_replace(spark_, staged, target):
-        calls.append(target)
-        if len(calls) == 1:
-            raise RuntimeError("executor lost during commit")  # made-up failure for the test
-        real_replace(spark_, staged, target)
-
-    monkeypatch.setattr(live, "_replace_partition", failing_replace)
-    with pytest.raises(RuntimeError):
-        live.upsert_batch(spark, batch1, 1, table, quarantine)
-    monkeypatch.setattr(live, "_replace_partition", real_replace)
-    live.upsert_batch(spark, batch1, 1, table, quarantine)     # the replayed batch finishes the swap
-    live.upsert_batch(spark, batch1, 1, table, quarantine)     # and a second replay is a no-op
-    got = sorted(live.read_session_table(spark, table).select(*live.COLUMNS).collect())
+def test_session_stream_takes_files_in_any_order_and_replays(spark):
     want = sorted(sessions.ingest_sessions(spark, write_tables(spark, app_sessions=FEED_A + FEED_B)).collect())
-    assert got == want
+    root = tempfile.mkdtemp(prefix="gf-arrivals-")
+    # session 3 is invalid in its latest arrival, which comes before the older, valid one
+    for batch_id, rows in ((0, FEED_B), (1, FEED_A), (1, FEED_A)):
+        live.append_batch(spark.createDataFrame(rows, RAW_SCHEMAS["app_sessions"]), batch_id, root)
+    assert sorted(live.resolve_arrivals(spark, root).select(*live.COLUMNS).collect()) == want
+    assert [r.session_id for r in spark.read.parquet(f"{root}/quarantine").collect()] == [3]
+
+
+def test_revenue_stream_loses_no_row_when_files_arrive_out_of_order(spark):
+    rows = [payment(k, 1, ts(2025, 5, day, 10), Decimal("1.00"), ingested=ts(2025, 5, day, 11))
+            for k, day in enumerate((9, 1, 5, 3))]
+    rows.append(payment(9, 1, ts(2025, 5, 1), Decimal("1.00"), ingested=ts(2025, 5, 9, 12)))   # late
+    root, out_root = tempfile.mkdtemp(prefix="gf-pay-"), tempfile.mkdtemp(prefix="gf-pay-out-")
+    for row in rows:
+        _append(spark, root, "payments", [row])
+    got = {r.hour_start: (r.purchases, r.revenue) for r in revenue.live_revenue_hourly(spark, root, out_root).collect()}
+    assert (got, 1) == _brute_revenue(rows)
+    assert [r.payment_id for r in spark.read.parquet(f"{out_root}/late").collect()] == [9]
