@@ -40,7 +40,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows over all cores when the input has fewer splits than the cluster has cores.
 
-    A table in one row group is read by one task; heavy work per text should not be.
+    A table in one row group is read by one task; heavy work per text should not be. For
+    tables as they are read: counting the splits of a join would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() * 2 < cores else df

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthframe.llm.corpus import arrow_slices, fields, read_table, spread
+from growthframe.llm.corpus import arrow_slices, fields, read_table, spread, written
 from growthframe.llm.word_hashes import mix, span_hashes, text_bytes, word_hashes, word_spans
 
 #: Indicators are hashed into so many places.
@@ -160,7 +160,8 @@ def fit_quality(labelled: DataFrame, most_fitted: int = MOST_FITTED) -> np.ndarr
     All rows count towards the log-count ratios. The linear model is fitted to the
     ``most_fitted`` rows at most that come first by a hash of their ids.
     """
-    labelled = labelled.where("quality in (0, 1)").select("doc_id", "text", F.col("quality").cast("int"))
+    labelled = written(labelled.where("quality in (0, 1)").select(
+        "doc_id", "text", F.col("quality").cast("int").alias("quality")), "labelled-texts")
     ratios = log_count_ratios(labelled)
     total = labelled.count()
     if not total:
@@ -206,7 +207,7 @@ def learned_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     Rows without id or label teach nothing.
     """
     known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_quality(docs.where(~held_out()).select("doc_id", "text").join(known, "doc_id"))
 
 
 def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
