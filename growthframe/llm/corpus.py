@@ -4,6 +4,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: ASCII white space, the only characters that separate words.
 SPACE = r"\x20\x09-\x0D"
 
+#: Size of a bit table of ids: 8 MB, for any number of ids.
+TABLE_BITS = 26
+
 #: Stands for a missing id where an order is needed: below every real id.
 NO_ID = -(2 ** 63)
 
@@ -63,8 +68,6 @@ def arrow_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
     A text longer than that comes alone; texts are never cut. NULL texts become empty.
     """
-    import numpy as np
-
     for batch in batches:
         at = batch.schema.get_field_index(column)
         texts = batch.column(at).fill_null("")
@@ -80,3 +83,38 @@ def arrow_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 def fields(*pairs: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in pairs])
+
+
+def _place(ids: np.ndarray) -> np.ndarray:
+    return (ids.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def id_table(ids: DataFrame) -> np.ndarray:
+    """A bit table of the one column of ``ids``, put together on the executors.
+
+    It tells which rows a set of ids may concern before their texts are shuffled. Ids that
+    share a bit with one of the set are taken along, and an exact step must follow.
+    """
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = _place(np.array(batch.column(0).drop_null()))
+            yield pa.record_batch([pa.array(place >> 5), pa.array(np.int64(1) << (place & 31))], names=["word", "bit"])
+
+    words = ids.mapInArrow(places, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table
+
+
+def in_table(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    place = _place(ids)
+    return (table[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
+def may_be_in(table: np.ndarray):
+    """A column function: whether an id may be in the table; False for NULL."""
+    @F.pandas_udf("boolean")
+    def check(ids: pd.Series) -> pd.Series:
+        return pd.Series(in_table(table, ids.fillna(0).to_numpy(np.int64)) & ids.notna().to_numpy())
+
+    return check

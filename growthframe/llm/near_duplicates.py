@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthframe.llm.components import connected_components
-from growthframe.llm.corpus import NO_ID, arrow_slices, fields, read_table, spread, written
+from growthframe.llm.corpus import NO_ID, arrow_slices, fields, id_table, in_table, may_be_in, read_table, spread, written
 from growthframe.llm.word_hashes import mix, shingle_sets
 
 BANDS, ROWS, BITS = 40, 5, 4
@@ -36,9 +36,6 @@ SIMILAR_PERCENT = 75
 #: threshold is 0.023; pairs more than 3.5 errors below the threshold are not looked at again.
 MORE_MINIMA = 200
 LEAST_ESTIMATE = 0.67
-#: Size of the bit table that says whose full sets are needed: 8 MB, for any number of documents.
-#: Documents that share a bit with a needed one are prepared in vain, nothing more.
-TABLE_BITS = 26
 #: Members of one bucket that are compared in one piece.
 BLOCK = 256
 
@@ -105,23 +102,6 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=SKETCH.names)
 
 
-def _table_place(ids: np.ndarray) -> np.ndarray:
-    return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def _needed(ids: DataFrame) -> np.ndarray:
-    """The bit table of ``ids``, put together on the executors from the places that are set."""
-    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = _table_place(np.array(batch.column(0)))
-            yield pa.record_batch([pa.array(place >> 5), pa.array(np.int64(1) << (place & 31))], names=["word", "bit"])
-
-    words = ids.mapInArrow(places, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table
-
-
 def _sets(needed: np.ndarray):
     """Full shingle sets of the documents in the table, as 32-bit hashes.
 
@@ -129,9 +109,7 @@ def _sets(needed: np.ndarray):
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_slices(batches):
-            place = _table_place(np.array(batch.column("doc_id").fill_null(0)))
-            wanted = (needed[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
-            batch = batch.filter(pa.array(wanted))
+            batch = batch.filter(pa.array(in_table(needed, np.array(batch.column("doc_id").fill_null(0)))))
             if batch.num_rows:
                 sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in shingle_sets(batch.column("text"))]
                 ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
@@ -271,7 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = written(banded.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where(
         "leader != other").select("key", "leader"), "shingle-leaders")
     buckets = written(banded.join(leaders, "key"), "shingle-buckets")
-    sets = written(spread(docs).mapInArrow(_sets(_needed(buckets.select("doc_id").distinct())), SETS), "shingle-sets")
+    sets = written(spread(docs).mapInArrow(_sets(id_table(buckets.select("doc_id").distinct())), SETS), "shingle-sets")
 
     stars = buckets.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
@@ -309,11 +287,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     All columns stay as they are. Of rows that repeat an id one stays; rows without id do.
     """
-    kept = near_duplicates(docs).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_doc"))
-    counts = written(kept.groupBy("_doc").agg(F.count(F.lit(1)).alias("n")), "kept-documents")
-    named = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    out = named.join(counts.select("_doc"), "_doc", "left_semi")
-    if not counts.where((F.col("n") > 1) & (F.col("_doc") != NO_ID)).isEmpty():
-        # texts are only shuffled again where ids do repeat
-        out = out.where(F.col("_doc") != NO_ID).dropDuplicates(["_doc"]).unionByName(out.where(F.col("_doc") == NO_ID))
-    return out.select(docs.columns)
+    found = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.first("kept").alias("kept"))
+    found = written(found.where("n > 1 or not kept"), "copies")
+    # texts that are surely not concerned stay where they are; only the others are shuffled
+    concerned = F.coalesce(may_be_in(id_table(found.select("doc_id")))(F.col("doc_id").cast("long")), F.lit(False))
+    rest = docs.where(concerned).join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return docs.where(~concerned).unionByName(rest.select(docs.columns))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthframe.llm.corpus import arrow_slices, fields, read_table, spread, written
+from growthframe.llm.corpus import arrow_slices, fields, id_table, may_be_in, read_table, spread, written
 from growthframe.llm.word_hashes import mix, span_hashes, text_bytes, word_hashes, word_spans
 
 #: Indicators are hashed into so many places.
@@ -207,7 +207,8 @@ def learned_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     Rows without id or label teach nothing.
     """
     known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    return fit_quality(docs.where(~held_out()).select("doc_id", "text").join(known, "doc_id"))
+    labelled = may_be_in(id_table(known.select("doc_id")))(F.col("doc_id").cast("long"))
+    return fit_quality(docs.select("doc_id", "text").where(labelled).join(known, "doc_id"))
 
 
 def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
