@@ -2,10 +2,10 @@
 
 Attention makes long pieces dearer than their token count says. Each piece is charged a
 linear and a quadratic cost, and documents go, longest first, to the sequence that has
-been charged least so far and still has room. Documents are dealt by id into shards of a
-bounded size, which are packed independently, so nothing passes through one task.
+been charged least so far and still has room. Every task packs the documents that it reads,
+some megabytes of text at a time, so texts are never shuffled and memory stays bounded.
 
-No padding is left: within a shard the sequences offer exactly as many tokens as its
+No padding is left: the sequences of one such load offer exactly as many tokens as its
 documents have. What does not fill a whole sequence becomes shorter sequences whose
 lengths are powers of two, and a document that fits nowhere is cut to fill gaps.
 """
@@ -13,21 +13,23 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthframe.llm.corpus import fields, read_table
+from growthframe.llm.corpus import arrow_slices, fields, read_table, spread
 
 SEQUENCE = 2048  # a power of two
 END_OF_TEXT = 1
 #: Share of a token's work that attention adds per token of its piece, for a model 4,096 wide.
 QUADRATIC = 1 / (6 * 4096)
-#: UTF-8 bytes of text that one task packs at a time.
-SHARD_BYTES = 8 << 20
+#: UTF-8 bytes of text that one task packs at a time; a longer text is packed whole.
+LOAD_BYTES = 8 << 20
 
 PIECES = fields(("doc_id", T.LongType()), ("start", T.LongType()), ("length", T.LongType()),
                 ("ids_crc32", T.LongType()), ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()),
@@ -105,27 +107,40 @@ def assign(lengths: np.ndarray) -> list[tuple[int, int, int, int]]:
     return pieces
 
 
+def _loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``LOAD_BYTES`` of text."""
+    held, size = [], 0
+    for batch in arrow_slices(batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= LOAD_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _pack(path: str):
-    def pack(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = word_ids(path), np.array([END_OF_TEXT], "<u4").tobytes()
-        ids = [words.encode(t or "") + end for t in texts.column("text").to_pylist()]
-        docs = texts.column("doc_id").to_pylist()
-        pieces = assign(np.array([len(x) // 4 for x in ids], np.int64))
-        used: dict[int, int] = {}
-        costs: dict[int, float] = {}
-        rows = []
-        first = shard.column("shard")[0].as_py() << 32
-        for doc, start, length, sequence in pieces:
-            offset = used.get(sequence, 0)
-            used[sequence] = offset + length
-            costs[sequence] = costs.get(sequence, 0.0) + piece_cost(length)
-            rows.append((docs[doc], start, length, zlib.crc32(ids[doc][4 * start:4 * (start + length)]),
-                         len(ids[doc]) // 4, first + sequence, offset, sequence))
-        columns = list(zip(*rows))
-        return pa.table([*(pa.array(c, pa.int64()) for c in columns[:7]),
-                         pa.array([used[s] for s in columns[7]], pa.int64()),
-                         pa.array([costs[s] for s in columns[7]], pa.float64())], names=PIECES.names)
+        first = TaskContext.get().partitionId() << 40  # sequences of different tasks have different numbers
+        for load in _loads(batches):
+            ids = [words.encode(text) + end for text in load.column("text").to_pylist()]
+            docs = load.column("doc_id").to_pylist()
+            used: dict[int, int] = {}
+            costs: dict[int, float] = {}
+            rows = []
+            for doc, start, length, sequence in assign(np.array([len(x) // 4 for x in ids], np.int64)):
+                offset = used.get(sequence, 0)
+                used[sequence] = offset + length
+                costs[sequence] = costs.get(sequence, 0.0) + piece_cost(length)
+                rows.append((docs[doc], start, length, zlib.crc32(ids[doc][4 * start:4 * (start + length)]),
+                             len(ids[doc]) // 4, first + sequence, offset, sequence))
+            columns = list(zip(*rows))
+            yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:7]),
+                                   pa.array([used[s] for s in columns[7]], pa.int64()),
+                                   pa.array([costs[s] for s in columns[7]], pa.float64())], names=PIECES.names)
+            first += len(used)
 
     return pack
 
@@ -140,12 +155,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     row lies in exactly one piece. NULL and empty texts are one closing id. Rows that repeat
     an id are packed each for itself; a row without id gives pieces without id. An empty
     input gives an empty result.
+
+    Which documents share a sequence follows from the order in which ``docs`` is read. Read
+    them from a table, whose order stays the same when a lost task runs again.
     """
-    size = docs.agg(F.sum(F.octet_length("text") + F.lit(8))).first()[0] or 0
-    shards = int(size) // SHARD_BYTES + 1
-    placed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"))
-    return placed.groupBy("shard").applyInArrow(_pack(tokenizer_path), PIECES)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return spread(texts).mapInArrow(_pack(tokenizer_path), PIECES)
 
 
 def corpus_packing(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
