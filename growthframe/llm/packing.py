@@ -12,6 +12,7 @@ lengths are powers of two, and a document that fits nowhere is cut to fill gaps.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -41,13 +42,17 @@ def piece_cost(length):
     return length * (1 + QUADRATIC * length)
 
 
+#: A Latin word, with a comma or full stop at most. The vocabulary takes it in lower case and the mark apart.
+_PLAIN = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
+
+
 class WordIds(dict):
     """Token ids (as little-endian bytes) of words that the tokenizer sees apart from each other.
 
     The vocabulary never joins text across white space, so each distinct word is encoded once.
     """
 
-    most = 1_000_000
+    most = 1_500_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -55,15 +60,21 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, word: str) -> bytes:
+    def _learn(self, words: set[str]) -> None:
+        new = sorted(words - self.keys())
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) >= self.most:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        new = set().union(*split) - self.keys()
+        plain = {word: (m[1].lower(), m[2]) for word in new if (m := _PLAIN.fullmatch(word))}
+        self._learn(new - plain.keys() | {part for parts in plain.values() for part in parts})
+        for word, (letters, mark) in plain.items():
+            self[word] = self[letters] + self[mark] if mark else self[letters]
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 _LOADED: dict[str, WordIds] = {}
@@ -125,7 +136,7 @@ def _pack(path: str):
         words, end = word_ids(path), np.array([END_OF_TEXT], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40  # sequences of different tasks have different numbers
         for load in _loads(batches):
-            ids = [words.encode(text) + end for text in load.column("text").to_pylist()]
+            ids = [found + end for found in words.encode(load.column("text").to_pylist())]
             docs = load.column("doc_id").to_pylist()
             used: dict[int, int] = {}
             costs: dict[int, float] = {}
