@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ END_OF_TEXT = 1
 #: Share of a token's work that attention adds per token of its piece, for a model 4,096 wide.
 QUADRATIC = 1 / (6 * 4096)
 #: UTF-8 bytes of text that one task packs at a time; a longer text is packed whole.
-LOAD_BYTES = 8 << 20
+LOAD_BYTES = 4 << 20
 
 PIECES = fields(("doc_id", T.LongType()), ("start", T.LongType()), ("length", T.LongType()),
                 ("ids_crc32", T.LongType()), ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()),
@@ -46,35 +48,63 @@ def piece_cost(length):
 _PLAIN = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids (as little-endian bytes) of words that the tokenizer sees apart from each other.
 
     The vocabulary never joins text across white space, so each distinct word is encoded once.
+    Of the words met so far, those that have not come up for long are forgotten.
     """
 
-    most = 1_500_000
+    most = 250_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        to_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {k: to_bytes(chr(k))[0][0] for k in range(0xC0, 0x100) if chr(k).isalpha()}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _unknown(self, words: set[str]) -> set[str]:
+        words = words.difference(self.recent)
+        again = {word: self.older[word] for word in words if word in self.older}
+        self.recent.update(again)
+        return words.difference(again)
 
     def _learn(self, words: set[str]) -> None:
-        new = sorted(words - self.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self) >= self.most:
-            self.clear()
-        new = set().union(*split) - self.keys()
+        if len(self.recent) >= self.most:
+            self.recent, self.older = {}, self.recent
+        new = self._unknown(words)
         plain = {word: (m[1].lower(), m[2]) for word in new if (m := _PLAIN.fullmatch(word))}
-        self._learn(new - plain.keys() | {part for parts in plain.values() for part in parts})
+        others = list(new.difference(plain))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.recent[word] = np.array(found.ids, "<u4").tobytes()
+        # plain words are normal already and one piece each, so that the vocabulary's merges are all they need
+        for word in self._unknown(set().union(*plain.values())):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.letters))]
+            self.recent[word] = struct.pack(f"<{len(ids)}I", *ids)
         for word, (letters, mark) in plain.items():
-            self[word] = self[letters] + self[mark] if mark else self[letters]
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self.recent[word] = self.recent[letters] + self.recent[mark] if mark else self.recent[letters]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        # the vocabulary has lower case alone, but for the names of special tokens such as <|endoftext|>
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(set(words))
+        known = [self.recent[word] for word in words]
+        # the ids of all words of all texts in a row, looked up in those of the distinct words
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        at = coded.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        places = np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[places]
+        bounds = ends[np.concatenate(([0], np.cumsum(split.value_lengths().to_numpy())))].tolist()
+        return [ids[begin:end].tobytes() for begin, end in zip(bounds, bounds[1:])]
 
 
 _LOADED: dict[str, WordIds] = {}
@@ -125,10 +155,10 @@ def _loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         held.append(batch)
         size += batch.nbytes
         if size >= LOAD_BYTES:
-            yield pa.Table.from_batches(held)
+            yield pa.Table.from_batches(held).combine_chunks()
             held, size = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _pack(path: str):
@@ -136,8 +166,8 @@ def _pack(path: str):
         words, end = word_ids(path), np.array([END_OF_TEXT], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40  # sequences of different tasks have different numbers
         for load in _loads(batches):
-            ids = [found + end for found in words.encode(load.column("text").to_pylist())]
             docs = load.column("doc_id").to_pylist()
+            ids = [found + end for text in load.column("text").chunks for found in words.encode(text)]
             used: dict[int, int] = {}
             costs: dict[int, float] = {}
             rows = []
