@@ -29,7 +29,9 @@ def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFra
     raw = TableSource(spark, tables_dir).read("app_sessions")
     ft = first_touch(latest_sessions(raw, ["user_id", "session_start", "channel", "device", "region",
                                            "campaign_id"])).select("user_id", "channel")
-    known = raw.where(F.col("user_id").isNotNull()).select(utc_month("session_start").alias("month"), "user_id")
+    # one row per user and month, so that a user with very many sessions does not weigh on the join
+    known = raw.where(F.col("user_id").isNotNull()).select(
+        utc_month("session_start").alias("month"), "user_id").distinct()
     per_channel = (known.join(ft, "user_id").groupBy("month", "channel")
                    .agg(approx_distinct("user_id").alias("mau")))
     overall = known.groupBy("month").agg(approx_distinct("user_id").alias("mau")).withColumn("channel", F.lit("all"))

@@ -140,7 +140,10 @@ def ab_arm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ab_cumulative_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative arm metrics by UTC day of each experiment, with treatment lift over control."""
-    assign, orders, outcomes = _load(spark, tables_dir)
+    src = TableSource(spark, tables_dir)
+    # both are read several times below
+    assign = reliable_checkpoint(assignments(src.read("exposures")))
+    orders = reliable_checkpoint(attributed_orders(assign, purchases(src.read("payments"))))
     first_order = orders.groupBy("experiment", "user_id", "arm").agg(F.min("paid_at").alias("_fo"))
     new_users = assign.groupBy("experiment", "arm", utc_date("first_exposed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("_u"))

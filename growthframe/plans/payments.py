@@ -111,7 +111,7 @@ def payments_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     ft = first_touch(latest_sessions(src.read("app_sessions"), [
         "user_id", "session_start", "channel", "device", "region", "campaign_id"]))
     p = purchases(src.read("payments"))
-    j = enrich(p, ft.select("user_id", "channel", "cohort_month"), ["user_id"], matched="matched")
+    j = enrich(p, ft.select("user_id", "channel", "cohort_month"), ["user_id"], matched="matched", unique=True)
     return j.select("payment_id", "user_id", "paid_at", "amount", "channel", "cohort_month",
                     F.when(F.col("matched"), months_between_idx(utc_month("paid_at"), F.col("cohort_month")))
                     .alias("age_months"), "matched")
