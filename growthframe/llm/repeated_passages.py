@@ -3,8 +3,8 @@
 A gear hash rolls over the bytes of a text, and a chunk ends where the hash is the largest
 within some bytes on either side. Cuts depend on nearby bytes only, so an insertion moves
 the chunks after it without changing them. Chunks are deduplicated by digest: one that
-occurs in several documents belongs to the first of them, and neighbouring repeated chunks
-form a passage.
+occurs in several documents belongs to the first of them, which always keeps it. Shared
+chunks side by side form a passage, wherever else each of them occurs.
 """
 from __future__ import annotations
 
@@ -97,33 +97,46 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_PASSAGE) -> DataFrame:
     """Passages of ``docs(doc_id, text, ...)`` that occur in more than one document.
 
-    Returns one row per passage and document: ``doc_id``, ``start`` and ``end`` (code points,
-    end exclusive), ``n_bytes``, ``first_doc_id`` (the smallest id that holds it) and ``kept``
-    (whether this is that document). Documents that share nothing have no row. Other columns
-    of the input are not read. NULL and empty texts have no chunks. Rows that repeat an id
-    are one document, and a passage repeated within one document alone is none; rows without
-    id count as one document before all others and show as NULL. An empty input gives an
-    empty result.
+    A passage is a run of shared chunks. Where earlier documents hold ``least_bytes`` or more
+    of it in one stretch, that stretch is a repeat; what is left stays, with shorter stretches
+    that also occur earlier, so that a common line within a passage does not tear it apart.
+    The first document that holds a chunk therefore always keeps it.
+
+    Returns one row per document and passage, or per part of it if only some of it is a
+    repeat: ``doc_id``, ``start`` and ``end`` (code points, end exclusive), ``n_bytes``,
+    ``first_doc_id`` and ``kept`` (whether it stays in this document). ``first_doc_id`` is the
+    smallest id up to which all of the row's chunks have occurred: the first holder, or for
+    a text put together from several documents the last of these. Documents that share
+    nothing have no row. Other columns of the input are not read. NULL and empty texts have
+    no chunks. Rows that repeat an id are one document, and a passage repeated within one
+    document alone is none; rows without id count as one document before all others and show
+    as NULL. An empty input gives an empty result.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     chunks = spread(docs).mapInArrow(_chunks, CHUNKS)
     shared = written(chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                     .where("first != last"), "shared-chunks")
+                     .where("first != last").select("digest", "first"), "shared-chunks")
     order = W.partitionBy("doc_id").orderBy("start", "end")
-    # chunks of one passage lie side by side and come from the same first or the same last document
-    before = F.lag(F.struct("end", "first", "last")).over(order)
-    goes_on = (F.col("start") <= before["end"]) & (
-        (F.col("first") == before["first"]) | (F.col("last") == before["last"]))
-    passages = (chunks.join(shared, "digest")
-                .withColumn("begins", F.when(goes_on, 0).otherwise(1))
-                .withColumn("passage", F.sum("begins").over(order))
-                .groupBy("doc_id", "passage").agg(
-                    F.min("start").alias("start"), F.max("end").alias("end"),
-                    F.sum("n_bytes").cast("long").alias("n_bytes"), F.min("first").alias("first_doc_id")))
+    goes_on = F.coalesce(F.col("start") <= F.lag("end").over(order), F.lit(False))
+    # stretches of neighbouring chunks that all occur in earlier documents, or all occur here first
+    earlier = F.col("first") != F.col("doc_id")
+    same = goes_on & (earlier == F.lag(earlier).over(order))
+    stretches = (chunks.join(shared, "digest")
+                 .withColumn("stretch", F.sum(F.when(same, 0).otherwise(1)).over(order))
+                 .groupBy("doc_id", "stretch").agg(
+                     F.min("start").alias("start"), F.max("end").alias("end"),
+                     F.sum("n_bytes").cast("long").alias("n_bytes"), F.max("first").alias("first")))
+    repeat = (F.col("first") != F.col("doc_id")) & (F.col("n_bytes") >= least_bytes)
+    parts = (stretches.withColumn("repeat", repeat)
+             .withColumn("passage", F.sum(F.when(goes_on, 0).otherwise(1)).over(order))
+             .withColumn("part", F.sum(F.when(goes_on & (F.col("repeat") == F.lag("repeat").over(order)), 0).otherwise(1)).over(order))
+             .groupBy("doc_id", "passage", "part").agg(
+                 F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_bytes").alias("n_bytes"),
+                 F.max("first").alias("first_doc_id"), (~F.first("repeat")).alias("kept"))
+             .withColumn("of_passage", F.sum("n_bytes").over(W.partitionBy("doc_id", "passage"))))
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
-    return passages.where(F.col("n_bytes") >= least_bytes).select(
-        known("doc_id"), "start", "end", "n_bytes", known("first_doc_id"),
-        (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
+    return parts.where(F.col("of_passage") >= least_bytes).select(
+        known("doc_id"), "start", "end", "n_bytes", known("first_doc_id"), "kept")
 
 
 def without_repeats(docs: DataFrame, least_bytes: int = LEAST_PASSAGE) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,6 +217,29 @@ def test_repeated_passages(spark, docs, repeats, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_every_shared_chunk_stays_in_a_document(spark):
+    """A line within a passage that also occurs before and after the passage's holders."""
+    line = prose(20, 20)
+    passage = prose(21, 60) + " " + line + " " + prose(22, 60)
+    texts = [prose(30) + " " + line + " " + prose(31), prose(32) + " " + passage + " " + prose(33),
+             prose(34) + " " + passage + " " + prose(35), prose(36) + " " + line + " " + prose(37)]
+    rows = repeated_passages.repeated_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.first_doc_id, r.kept) for r in rows} == {(1, 1, True), (2, 1, False)} and len(rows) == 2
+    left = [r.text for r in repeated_passages.without_repeats(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert left[:2] == texts[:2] and left[3] == texts[3] and line not in left[2]
+
+    # passages that overlap in every way: no digest is lost
+    parts = [prose(k, 40) for k in range(40, 48)]
+    pick = random.Random(1)
+    texts = [" ".join(parts[k] for k in range(a, pick.randint(a, 7) + 1)) for a in (pick.randrange(8) for _ in range(40))]
+    cut = collections.defaultdict(list)
+    for r in repeated_passages.repeated_passages(frame(spark, texts)).where("not kept").collect():
+        cut[r.doc_id].append((r.start, r.end))
+    owner, digest, start, end, _ = repeated_passages.chunk(pa.array(texts))
+    stays = {d for o, d, a, b in zip(owner, digest, start, end) if not any(x <= a and b <= y for x, y in cut[o])}
+    assert cut and stays == set(digest)
+
+
 def test_archives_round_trip(spark):
     html = ["<p>" + prose(k, 40) for k in range(3)]
     pages = [(4, "http://b.org/x", html[0]), (2, "https://www.a.org/\r\nX: y", html[0]), (3, None, None), (5, "http://[", ""),
