@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 
 from growthframe.llm.corpus import let, read_table, spread
 
+#: Words that announce a credential when they stand before it.
+CONTEXT = "token|key|secret|passw|pwd|auth|credential|bearer"
+_NAME = rf"(?i:{CONTEXT})[A-Za-z]{{0,10}}"
+#: Such a word directly before a value, with no more than "is", a colon, an equals sign and quotes between them.
+_ANNOUNCED = rf"(?<={_NAME}[\"']?(?:\s(?:is|was))?(?:\s{{0,2}}[:=])?[\s\"'(<]{{0,3}})"
+#: A whole run of 8 to 15 characters with a digit and a letter.
+_SHORT = (r"(?=[A-Za-z_/+=-]{0,14}[0-9])(?=[0-9_/+=-]{0,14}[A-Za-z])"
+          r"[A-Za-z0-9_/+=-]{8,15}+(?![A-Za-z0-9_/+=-])")
+
 # Possessive quantifiers and the looks behind keep matching linear in the text: a run of
 # characters that leads nowhere is tried once, not from each of its positions.
 PATTERNS = {
@@ -24,15 +33,15 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # letters and digits mixed, as long as keys and passwords are
-    "credential": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,40}[0-9])(?=[0-9_/+=-]{0,40}[A-Za-z])[A-Za-z0-9_/+=-]{16,}+",
+    # letters and digits mixed: as long as keys are, or as short as passwords where a word announces them
+    "credential": r"(?:(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,40}[0-9])(?=[0-9_/+=-]{0,40}[A-Za-z])"
+                  rf"(?![A-Za-z_-]{{0,20}}{_NAME}={_SHORT})[A-Za-z0-9_/+=-]{{16,}}+"
+                  rf"|(?<![A-Za-z0-9_/+-]){_ANNOUNCED}{_SHORT})",
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
 #: What a text must contain for a pattern to be tried on it.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
-#: Words that announce a credential when they stand before it.
-CONTEXT = "token|key|secret|passw|pwd|auth|credential|bearer"
 #: Prefixes of keys that well-known services issue, and the alphabet of digests.
 KNOWN = "^(?:sk[-_]|pk[-_]|gh[pousr]_|xox[abp]-|AKIA|AIza|eyJ|[0-9a-fA-F]{32,}$)"
 LABELERS = ["format", "known", "context"]

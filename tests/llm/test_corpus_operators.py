@@ -195,6 +195,16 @@ def test_personal_data_positions(spark, repeats, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_short_passwords_after_an_announcing_word(spark):
+    # all passwords and keys are made up for this test
+    texts = ["password: hunter2x", "my pwd=hunter2x now", "password=hunter2x", 'the "secret": "a1b2c3d4e5"', "The password is hunter2x.",
+             "seat hunter2x", "password: hunter2", "password12345",
+             'api token = "0123456789abcdef0123456789abcdef01234567"']
+    found = {r.doc_id: [s.value for s in r.credential] for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    assert found == {0: ["hunter2x"], 1: ["hunter2x"], 2: ["hunter2x"], 3: ["a1b2c3d4e5"], 4: ["hunter2x"], 5: [], 6: [], 7: [],
+                     8: ["0123456789abcdef0123456789abcdef01234567"]}
+
+
 def test_votes_tell_reliable_labelers():
     good = {"format": 1, "known": 1, "context": 1, "n": 50}
     bad = {"format": 0, "known": 0, "context": 0, "n": 50}
