@@ -46,7 +46,7 @@ _SHIFTS = (mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) & np.uint64(0xFFFFFFF
 
 SKETCH = fields(("doc_id", T.LongType()), ("n_shingles", T.LongType()), ("set_a", T.LongType()),
                 ("set_b", T.LongType()), ("bands", T.ArrayType(T.LongType())), ("signature", T.BinaryType()))
-SETS = fields(("doc_id", T.LongType()), ("shingles", T.ArrayType(T.IntegerType())))
+SETS = fields(("doc_id", T.LongType()), ("shingles", T.ArrayType(T.LongType())))
 
 
 def minima(sets: list[np.ndarray]) -> np.ndarray:
@@ -103,18 +103,15 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(needed: np.ndarray):
-    """Full shingle sets of the documents in the table, as 32-bit hashes.
-
-    Two different shingles of a pair of 200-word texts coincide once in 100,000 pairs.
-    """
+    """Full shingle sets of the documents in the table, as the 64-bit hashes that are counted, too."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_slices(batches):
             batch = batch.filter(pa.array(in_table(needed, np.array(batch.column("doc_id").fill_null(0)))))
             if batch.num_rows:
-                sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in shingle_sets(batch.column("text"))]
+                sets = shingle_sets(batch.column("text"))
                 ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
                 yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(
-                    ends, pa.array(np.concatenate(sets).view(np.int32)))], names=SETS.names)
+                    ends, pa.array(np.concatenate(sets).view(np.int64)))], names=SETS.names)
 
     return run
 

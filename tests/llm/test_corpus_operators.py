@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from growthframe.llm import (fingerprints, line_dedup, mixing, near_duplicates, packing, personal_data,
                              quality_classifier, quality_rules, repeated_passages, warc)
+from growthframe.llm.word_hashes import shingle_sets
 
 SPACE = " \t\n\x0b\f\r"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string, shard int"
@@ -78,6 +79,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [got[k].kept for k in range(len(texts))] == [t == k for k, t in enumerate(top)]
 
 
+def test_near_duplicates_compare_whole_hashes(spark):
+    """Two shingles whose hashes agree in the upper 32 bits alone."""
+    texts = ["hill road wall hard fast", "lake door big table warm"]
+    one, two = (int(s[0]) for s in shingle_sets(pa.array(texts)))
+    assert one >> 32 == two >> 32 and one != two
+    assert all(r.kept for r in near_duplicates.near_duplicates(frame(spark, texts)).collect())
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(repeats, empty):
     rows = near_duplicates.near_duplicates(repeats).collect()
     assert len(rows) == 5
