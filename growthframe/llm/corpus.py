@@ -3,6 +3,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -30,16 +31,58 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+class _Tables:
+    """Tables written since ``temporary_tables`` was entered, and the results among them."""
+
+    def __init__(self) -> None:
+        self.made: list[tuple[DataFrame, str]] = []
+        self.kept: list[DataFrame] = []
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Mark a table that ``written`` returned as a result: it outlives the others."""
+        self.kept.append(result)
+        return result
+
+
+_open_tables: list[_Tables] = []
+
+
+@contextmanager
+def temporary_tables() -> Iterator[_Tables]:
+    """Delete the tables that ``written`` makes inside, except those passed to ``keep``.
+
+    Only a frame that was itself written and kept may leave the block. Kept tables belong to
+    the block around, if there is one.
+    """
+    tables = _Tables()
+    _open_tables.append(tables)
+    try:
+        yield tables
+    finally:
+        _open_tables.remove(tables)
+        for table, path in tables.made:
+            if not any(table is kept for kept in tables.kept):
+                context = table.sparkSession.sparkContext
+                place = context._jvm.org.apache.hadoop.fs.Path(path)
+                place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+            elif _open_tables:
+                _open_tables[-1].made.append((table, path))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back.
 
     This cuts the lineage like a checkpoint does, survives lost executors, and keeps
-    wide intermediates compressed and columnar.
+    wide intermediates compressed and columnar. Inside ``temporary_tables`` the table is
+    deleted at the end of the block.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/growthframe-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    if _open_tables:
+        _open_tables[-1].made.append((table, path))
+    return table
 
 
 def spread(df: DataFrame) -> DataFrame:
