@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of the component size; every table is spread by vertex and written.
     Edges with a NULL end and loops are ignored.
     """
-    edges = written(edges.where("a < b").select("a", "b").union(
-        edges.where("a > b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "component-edges")
+    edges = written(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                    "component-edges")
     labels = None
     while not edges.isEmpty():
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

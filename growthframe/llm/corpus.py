@@ -95,6 +95,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() * 2 < cores else df
 
 
+def set_aside(df: DataFrame) -> tuple[list[F.Column], list[F.Column], dict[str, str]]:
+    """The columns of ``df`` under names of their own, so that no working column can clash with them.
+
+    Returns the renaming selection, the one that undoes it, and the new name of each column.
+    """
+    names = {name: f"own_{k}" for k, name in enumerate(df.columns)}
+    return ([df[f"`{name}`"].alias(own) for name, own in names.items()],
+            [F.col(own).alias(name) for name, own in names.items()], names)
+
+
 def ascii_lower(column: F.Column) -> F.Column:
     """Lower-case A-Z alone."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -4,7 +4,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthframe.llm.corpus import NO_ID, ascii_lower, let, read_table, spread, written
+from growthframe.llm.corpus import NO_ID, ascii_lower, let, read_table, set_aside, spread, temporary_tables, written
 
 #: Shorter lines are too common by chance to be worth dropping.
 LEAST_CHARS = 20
@@ -31,27 +31,29 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS,
     an id are one document. Rows without id count together as one document before all others.
     An empty input gives an empty result.
     """
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"),
+    docs = docs.drop("n_lines", "n_dropped")
+    aside, restored, names = set_aside(docs)
+    text = F.coalesce(names["text"], F.lit(""))
+    docs = docs.select(*aside).select("*", F.coalesce(F.col(names["doc_id"]).cast("long"), F.lit(NO_ID)).alias("_doc"),
                        F.xxhash64(text).alias("_copy"))
-    lines = spread(docs.select("_doc", "_copy", "text")).select(
+    lines = spread(docs.select("_doc", "_copy", names["text"])).select(
         "_doc", "_copy", F.posexplode(F.split(text, "\n")).alias("_at", "_line"))
     lines = lines.withColumn("_line", line_key(F.col("_line"))).where(F.char_length("_line") >= least_chars)
-    lines = written(lines.select("_doc", "_copy", "_at", F.unhex(F.md5("_line")).alias("_key")), "line-keys")
-    shared = written(lines.groupBy("_key", "_doc").agg(F.lit(1).alias("one")).groupBy("_key").agg(
-        F.count("one").alias("n"), F.max("_doc").alias("_last")).where(F.col("n") >= least_documents)
-        .select("_key", "_last"), "shared-lines")
-    dropped = lines.join(shared, "_key").where("_doc != _last").groupBy("_doc", "_copy").agg(
-        F.collect_list("_at").alias("_dropped"))
+    with temporary_tables() as tables:
+        lines = written(lines.select("_doc", "_copy", "_at", F.unhex(F.md5("_line")).alias("_key")), "line-keys")
+        shared = written(lines.groupBy("_key", "_doc").agg(F.lit(1).alias("one")).groupBy("_key").agg(
+            F.count("one").alias("n"), F.max("_doc").alias("_last")).where(F.col("n") >= least_documents)
+            .select("_key", "_last"), "shared-lines")
+        dropped = tables.keep(written(lines.join(shared, "_key").where("_doc != _last").groupBy("_doc", "_copy").agg(
+            F.collect_list("_at").alias("_dropped")), "dropped-lines"))
 
     whole = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), "_dropped")
     out = docs.join(dropped, ["_doc", "_copy"], "left").withColumn("n_lines", F.size(whole).cast("long"))
     out = out.withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
     remaining = let(whole, lambda all_lines: F.array_join(F.transform("_kept", lambda at: all_lines[at]), "\n"))
-    return out.withColumn("text", F.when(F.col("_kept").isNull(), text).otherwise(remaining)).select(
-        *columns, "n_lines", F.when(F.col("_kept").isNull(), 0).otherwise(
+    return out.withColumn(names["text"], F.when(F.col("_kept").isNull(), text).otherwise(remaining)).select(
+        *restored, "n_lines", F.when(F.col("_kept").isNull(), 0).otherwise(
             F.col("n_lines") - F.size("_kept")).cast("long").alias("n_dropped"))
 
 

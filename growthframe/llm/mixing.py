@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from growthframe.llm.corpus import NO_ID, SPACE, read_table, spread, written
+from growthframe.llm.corpus import NO_ID, SPACE, read_table, set_aside, spread, written
 
 LEVELS = ["domain", "lang", "source"]
 
@@ -96,10 +96,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS,
     own = ["mix_domain", "mix_tokens", "mix_epoch", "mix_order"]
     docs = docs.drop(*own)
     key = {"domain": domain if domain is not None else default_domain(), "lang": F.col("lang"), "source": F.col("source")}
-    keyed = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"),
+    aside, restored, names = set_aside(docs)
+    text = F.col(names["text"])
+    keyed = docs.select(*aside, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"),
                         *(F.coalesce(key[level].cast("string"), F.lit("")).alias(f"_{level}") for level in LEVELS))
-    sizes = written(spread(keyed.select("_doc", "text", *(F.col(f"_{level}").alias(level) for level in LEVELS)))
-                    .select("_doc", *LEVELS, n_tokens(F.col("text")).alias("tokens")), "mixing-sizes")
+    sizes = written(spread(keyed.select("_doc", text, *(F.col(f"_{level}").alias(level) for level in LEVELS)))
+                    .select("_doc", *LEVELS, n_tokens(text).alias("tokens")), "mixing-sizes")
 
     leaves = sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
@@ -130,7 +132,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS,
     readings = keyed.join(plan, [f"_{level}" for level in LEVELS]).withColumn(
         "_readings", F.col("epochs") + partly.cast("int")).where("_readings > 0").withColumn(
         "mix_epoch", F.explode(F.sequence(F.lit(0), F.col("_readings") - 1)))
-    return readings.select(*docs.columns, F.col("_domain").alias("mix_domain"), n_tokens(F.col("text")).alias("mix_tokens"),
+    return readings.select(*restored, F.col("_domain").alias("mix_domain"), n_tokens(text).alias("mix_tokens"),
                            "mix_epoch", _order(F.col("mix_epoch"), seed).alias("mix_order"))
 
 

@@ -7,14 +7,12 @@ of each component is the one to keep.
 1. Every text becomes a set of shingle hashes, and some hundred minima of that set.
    The lowest ``BITS`` bits of each minimum are packed into a short signature.
 2. Texts with equal sets are one class from here on, so thousands of copies cost one row.
-3. Classes that agree in all minima of a band share a bucket. Each is compared with the
-   bucket's first member only, never all with all. A pair at the threshold misses every
-   band with a probability of about 2e-5.
-4. Where a bucket still holds members of different components, these are compared in
-   blocks by the signatures: equal bits, corrected for chance collisions, estimate the
-   similarity. First only the most alike pairs that would join the components go on, twice;
-   then all pairs between components that may reach the threshold.
-5. Every link is confirmed on the full shingle sets.
+3. Classes that agree in all minima of a band share a bucket. A pair at the threshold misses
+   every band with a probability of about 2e-5. Buckets of the same members count once.
+4. Within a bucket, signatures are compared by counting equal bits. Corrected for chance
+   collisions, they estimate the similarity; pairs that may reach the threshold form cells.
+5. The full shingle sets of each cell are compared, so every link is confirmed. Sets are sent
+   once per pair of tiles of a cell, however many pairs lie near the threshold.
 """
 from __future__ import annotations
 
@@ -27,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthframe.llm.components import connected_components
-from growthframe.llm.corpus import NO_ID, arrow_slices, fields, id_table, in_table, may_be_in, read_table, spread, written
+from growthframe.llm.corpus import (arrow_slices, fields, id_table, in_table, may_be_in, read_table, spread, temporary_tables,
+                                    written)
+from growthframe.llm.set_products import compared_in_tiles, connected, links_in_cells
 from growthframe.llm.word_hashes import mix, shingle_sets
 
 BANDS, ROWS, BITS = 40, 5, 4
@@ -36,11 +36,8 @@ SIMILAR_PERCENT = 75
 #: threshold is 0.023; pairs more than 3.5 errors below the threshold are not looked at again.
 MORE_MINIMA = 200
 LEAST_ESTIMATE = 0.67
-#: Members of one bucket that are compared in one piece.
-BLOCK = 256
 
 _HASHES = BANDS * ROWS + MORE_MINIMA
-_SHORT = 0x7FFFFFFF  # the bits of a bucket key that tell a pair's buckets apart
 _FACTORS = (mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
@@ -116,112 +113,30 @@ def _sets(needed: np.ndarray):
     return run
 
 
-def _spanning(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> list[int]:
-    """Of pairs of components, those that join them all, most alike first (Kruskal's algorithm)."""
-    top: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while top.setdefault(x, x) != x:
-            top[x] = x = top[top[x]]
-        return x
-
-    chosen = []
-    most = len(np.unique(np.concatenate([a, b]))) - 1
-    pairs = list(zip(a.tolist(), b.tolist()))
-    for k in np.argsort(-alike, kind="stable").tolist():
-        x, y = find(pairs[k][0]), find(pairs[k][1])
-        if x != y:
-            top[x] = y
-            chosen.append(k)
-            if len(chosen) == most:
-                break
-    return chosen
-
-
-def _compare(spanning: bool):
-    """Pairs of two blocks that lie in different components and may reach the threshold.
-
-    With ``spanning``, only as many as join the components of these blocks.
-    """
+def estimated(signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which pairs may reach the threshold, by equal bits of the packed signatures and by set sizes."""
     chance = 0.5 ** BITS
     lowest = np.frombuffer(np.packbits(np.arange(64) % BITS == BITS - 1), np.uint64)[0]  # a bit per minimum
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[np.ndarray] = []
-            for key, left, right in zip(batch.column("key").to_pylist(), batch.column("left"), batch.column("right")):
-                ids, groups, sizes, bits, bands = [], [], [], [], []
-                for side in (left.values, right.values):
-                    ids.append(np.array(side.field("doc_id")))
-                    groups.append(np.array(side.field("component")))
-                    sizes.append(np.array(side.field("n_shingles"), float))
-                    packed = np.zeros((len(side), -(-_HASHES * BITS // 64) * 8), np.uint8)
-                    packed[:, :_HASHES * BITS // 8] = np.frombuffer(
-                        b"".join(side.field("signature").to_pylist()), np.uint8).reshape(len(side), -1)
-                    bits.append(packed.view(np.uint64))
-                    bands.append(np.array(side.field("bands").flatten()).reshape(len(side), BANDS))
-                unlike = np.zeros((len(ids[0]), len(ids[1])), np.uint16)
-                for word in range(bits[0].shape[1]):
-                    differ = bits[0][:, None, word] ^ bits[1][None, :, word]
-                    for _ in range(BITS - 1):  # one differing bit is enough
-                        differ |= (differ & ~lowest) >> np.uint64(1)
-                    unlike += np.bitwise_count(differ & lowest)
-                estimate = (1 - unlike / _HASHES - chance) / (1 - chance)
-                ratio = sizes[0][:, None] / sizes[1][None, :]
-                a, b = np.nonzero((estimate >= LEAST_ESTIMATE) & (groups[0][:, None] != groups[1][None, :])
-                                  & (np.minimum(ratio, 1 / ratio) * 100 >= SIMILAR_PERCENT))
-                if len(a):  # a pair that shares several buckets is looked at in the first alone
-                    first = np.argmax(bands[0][a] == bands[1][b], axis=1)
-                    here = bands[0][a, first] == key & _SHORT
-                    a, b = a[here], b[here]
-                if spanning and len(a):
-                    chosen = _spanning(groups[0][a], groups[1][b], estimate[a, b])
-                    a, b = a[chosen], b[chosen]
-                found.append(np.stack([np.minimum(ids[0][a], ids[1][b]), np.maximum(ids[0][a], ids[1][b])], 1))
-            if found:
-                pairs = np.unique(np.concatenate(found), axis=0)
-                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-    return compare
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full shingle sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return pairs.join(one, "a").join(two, "b").select(
-        "a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("total")).where(
-        F.col("common") * 100 >= SIMILAR_PERCENT * (F.col("total") - F.col("common"))).select("a", "b")
-
-
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose ends are not in one component yet."""
-    one = components.select(F.col("v").alias("a"), F.col("component").alias("ca"))
-    two = components.select(F.col("v").alias("b"), F.col("component").alias("cb"))
-    return pairs.join(one, "a", "left").join(two, "b", "left").where(
-        F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-
-
-def _blocks(buckets: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of member blocks of every bucket that still holds different components."""
-    members = buckets.join(components.withColumnRenamed("v", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                       F.count(F.lit(1)).alias("n")).where(
-        (F.col("least") != F.col("most")) & (F.col("n") > 2))  # of two, one is the first member
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.join(mixed, "key").join(classes, "doc_id")
-    blocks = members.select("key", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("block"), F.struct(
-        "doc_id", "component", "n_shingles", "signature", F.transform("bands", lambda band: band.bitwiseAND(
-            F.lit(_SHORT)).cast("int")).alias("bands")).alias("member")).groupBy("key", "parts", "block").agg(
-        F.collect_list("member").alias("members"))
-    # each block meets itself and the blocks after it: both are sent to a place of their own
-    left = blocks.select("key", F.col("members").alias("left"), F.col("block").alias("i"), F.explode(
-        F.sequence("block", F.col("parts") - 1)).alias("j"))
-    right = blocks.select("key", F.col("members").alias("right"), F.col("block").alias("j"), F.explode(
-        F.sequence(F.lit(0).cast("long"), "block")).alias("i"))
-    return left.join(right, ["key", "i", "j"]).select("key", "left", "right")
+    padded = np.zeros((len(signatures), -(-_HASHES * BITS // 64) * 8), np.uint8)
+    padded[:, :signatures.shape[1]] = signatures
+    words = padded.view(np.uint64)
+    unlike = np.zeros((len(words), len(words)), np.uint16)
+    for word in words.T:
+        differ = word[:, None] ^ word[None, :]
+        for _ in range(BITS - 1):  # one differing bit is enough
+            differ |= (differ & ~lowest) >> np.uint64(1)
+        unlike += np.bitwise_count(differ & lowest)
+    similarity = (1 - unlike / _HASHES - chance) / (1 - chance)
+    return (similarity >= LEAST_ESTIMATE) & (np.minimum(sizes[:, None], sizes) * 100 >= SIMILAR_PERCENT * np.maximum(sizes[:, None], sizes))
+
+
+def _may_link(unit: pa.Table) -> np.ndarray:
+    packed = np.frombuffer(b"".join(unit["signature"].to_pylist()), np.uint8).reshape(unit.num_rows, -1)
+    pairs = estimated(packed, np.array(unit["size"]))
+    tile = np.array(unit["tile"])
+    if tile.min() != tile.max():
+        pairs &= tile[:, None] != tile
+    return connected(pairs)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -235,43 +150,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and is kept. No row is dropped, and an empty input gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = written(spread(docs).mapInArrow(_sketch, SKETCH), "shingle-sketches")
-    known = sketches.where("doc_id is not null and n_shingles > 0")
-    # tables that hot keys are joined with are written first: a join of two plain exchanges can be split
-    firsts = written(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "shingle-firsts")
-    classes = written(known.join(firsts, ["set_a", "set_b"]).where("doc_id = first").select(
-        "doc_id", "n_shingles", "bands", "signature"), "shingle-classes")
-
-    banded = classes.select("doc_id", F.explode("bands").alias("key"))
-    leaders = written(banded.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where(
-        "leader != other").select("key", "leader"), "shingle-leaders")
-    buckets = written(banded.join(leaders, "key"), "shingle-buckets")
-    sets = written(spread(docs).mapInArrow(_sets(id_table(buckets.select("doc_id").distinct())), SETS), "shingle-sets")
-
-    stars = buckets.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = written(_confirmed(nearest, sets), "links")
-    components = connected_components(links)
-    links = written(links.union(_confirmed(_apart(stars.distinct(), components), sets)), "links")
-    components = connected_components(links)
-    # as long as that finds links, only pairs that would join all components of a block are confirmed
-    for spanning in (True, True, False):
-        rest = _blocks(buckets, components, classes).mapInArrow(_compare(spanning), "a long, b long").distinct()
-        links = written(links.union(_confirmed(rest, sets)), "links")
-        components = connected_components(links)
-
-    # a document that appears with several texts joins their classes
-    owners = known.join(firsts, ["set_a", "set_b"]).select("doc_id", "first")
-    several = owners.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b")
-    owned = several.join(owners, "doc_id").select(F.col("a"), F.col("first").alias("b"))
-    components = connected_components(links.union(owned)).withColumnRenamed("v", "first")
-
-    found = sketches.join(firsts, ["set_a", "set_b"], "left").join(components, "first", "left")
-    alone = F.col("n_shingles") == 0
-    found = found.select("doc_id", "n_shingles", F.when(alone | F.col("doc_id").isNull(), F.col("doc_id"))
-                         .otherwise(F.coalesce("component", "first")).alias("component_id"))
-    return found.select("doc_id", "n_shingles", "component_id",
-                        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    with temporary_tables() as tables:
+        sketches = written(spread(docs).mapInArrow(_sketch, SKETCH), "shingle-sketches")
+        known = sketches.where("doc_id is not null and n_shingles > 0")
+        # tables that hot keys are joined with are written first: a join of two plain exchanges can be split
+        firsts = written(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "shingle-firsts")
+        classes = written(known.join(firsts, ["set_a", "set_b"]).where("doc_id = first").select(
+            "doc_id", "n_shingles", "bands", "signature"), "shingle-classes")
+
+        banded = classes.select("doc_id", "n_shingles", F.explode("bands").alias("cell"))
+        same = ["least", "most", "n", "digest"]
+        buckets = banded.groupBy("cell").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("n"),
+                                             F.bit_xor(F.xxhash64("doc_id")).alias("digest")).where("least != most")
+        buckets = written(buckets.groupBy(*same).agg(F.min("cell").alias("cell")).select("cell"), "shingle-buckets")
+        signatures = classes.select("doc_id", F.col("n_shingles").alias("size"), "signature")
+        near = compared_in_tiles(written(banded.join(buckets, "cell"), "shingle-banded"), signatures, SIMILAR_PERCENT, _may_link)
+        cells = connected_components(near).select(F.col("component").alias("cell"), F.col("v").alias("doc_id"))
+        members = written(cells.join(classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id"), "shingle-cells")
+        sets = spread(docs).mapInArrow(_sets(id_table(members.select("doc_id"))), SETS)
+        links = links_in_cells(members, sets, SIMILAR_PERCENT)
+
+        # a document that appears with several texts joins their classes
+        owners = known.join(firsts, ["set_a", "set_b"]).select("doc_id", "first")
+        several = owners.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b")
+        owned = several.join(owners, "doc_id").select(F.col("a"), F.col("first").alias("b"))
+        components = connected_components(links.union(owned)).withColumnRenamed("v", "first")
+
+        found = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(firsts, ["set_a", "set_b"], "left").join(
+            components, "first", "left")
+        alone = F.col("n_shingles") == 0
+        found = found.select("doc_id", "n_shingles", F.when(alone | F.col("doc_id").isNull(), F.col("doc_id"))
+                             .otherwise(F.coalesce("component", "first")).alias("component_id"))
+        return tables.keep(written(found.select("doc_id", "n_shingles", "component_id", F.coalesce(
+            F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")), "near-duplicates"))
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthframe.llm.corpus import arrow_slices, fields, id_table, may_be_in, read_table, spread, written
+from growthframe.llm.corpus import arrow_slices, fields, id_table, may_be_in, read_table, spread, temporary_tables, written
 from growthframe.llm.word_hashes import mix, span_hashes, text_bytes, word_hashes, word_spans
 
 #: Indicators are hashed into so many places.
@@ -160,17 +160,18 @@ def fit_quality(labelled: DataFrame, most_fitted: int = MOST_FITTED) -> np.ndarr
     All rows count towards the log-count ratios. The linear model is fitted to the
     ``most_fitted`` rows at most that come first by a hash of their ids.
     """
-    labelled = written(labelled.where("quality in (0, 1)").select(
-        "doc_id", "text", F.col("quality").cast("int").alias("quality")), "labelled-texts")
-    ratios = log_count_ratios(labelled)
-    total = labelled.count()
-    if not total:
-        return np.zeros(1 << FEATURE_BITS)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = labelled.where(place < F.lit(int(min(1.0, most_fitted / total) * 1_000_000)))
-    fitted = spread(sample).mapInArrow(_rows, "quality int, indicators array<int>").limit(most_fitted).toPandas()
-    return dual_coordinate_descent([np.asarray(r, np.int64) for r in fitted["indicators"]],
-                                   np.where(fitted["quality"] == 1, 1.0, -1.0), ratios)
+    with temporary_tables():
+        labelled = written(labelled.where("quality in (0, 1)").select(
+            "doc_id", "text", F.col("quality").cast("int").alias("quality")), "labelled-texts")
+        ratios = log_count_ratios(labelled)
+        total = labelled.count()
+        if not total:
+            return np.zeros(1 << FEATURE_BITS)
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+        sample = labelled.where(place < F.lit(int(min(1.0, most_fitted / total) * 1_000_000)))
+        fitted = spread(sample).mapInArrow(_rows, "quality int, indicators array<int>").limit(most_fitted).toPandas()
+        return dual_coordinate_descent([np.asarray(r, np.int64) for r in fitted["indicators"]],
+                                       np.where(fitted["quality"] == 1, 1.0, -1.0), ratios)
 
 
 def _scores(weights: np.ndarray):

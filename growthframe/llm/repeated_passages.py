@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthframe.llm.corpus import NO_ID, arrow_slices, fields, read_table, spread, written
+from growthframe.llm.corpus import NO_ID, arrow_slices, fields, read_table, set_aside, spread, written
 from growthframe.llm.word_hashes import mix, span_hashes, text_bytes
 
 #: Bytes that the rolling hash covers, and bytes to either side without a larger hash:
@@ -142,18 +142,21 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_PASSAGE) -> Data
 def without_repeats(docs: DataFrame, least_bytes: int = LEAST_PASSAGE) -> DataFrame:
     """``docs`` with every repeated passage cut out of all documents but the first that holds it.
 
-    For tables with one row per id. The columns stay as they are, but for ``text``.
+    For tables with one row per id: where rows repeat an id, passages found in any of them are
+    cut from all at the same place. The columns stay as they are, but for ``text``.
     """
+    aside, restored, names = set_aside(docs)
+    text = F.col(names["text"])
     cut = repeated_passages(docs, least_bytes).where("not kept and doc_id is not null")
     spans = cut.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cut"))
     begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     kept = F.aggregate("_cut", begin, lambda done, span: F.struct(
-        F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])).alias("text"),
+        F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"])).alias("text"),
         span["end"].alias("at")))
-    rest = F.expr("substring(text, _kept.at + 1)")
-    out = docs.join(spans.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
-    return out.withColumn("_kept", kept).withColumn("text", F.when(
-        F.col("_cut").isNull(), F.col("text")).otherwise(F.concat("_kept.text", rest))).select(docs.columns)
+    rest = F.expr(f"substring({names['text']}, _kept.at + 1)")
+    out = docs.select(*aside).join(spans, F.col(names["doc_id"]) == F.col("doc_id"), "left")
+    return out.withColumn("_kept", kept).withColumn(names["text"], F.when(
+        F.col("_cut").isNull(), text).otherwise(F.concat("_kept.text", rest))).select(*restored)
 
 
 def corpus_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ A cell holds sets that may be similar to each other. Small cells are compared wh
 one is cut into tiles of bounded size, by set size and then by hash; tiles whose set sizes
 rule out similar pairs never meet, and every set is sent once per pair of tiles, not once per
 pair of sets. Tiles return no more links than join what is connected, however many pairs are.
+Signatures can be compared in the same tiles before full sets are.
 """
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,18 @@ def size_level(percent: int) -> float:
     return -math.log(percent / 100 * 0.999)
 
 
+def connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    label = np.arange(len(linked))
+    while len(label):
+        least = np.minimum(label, np.where(linked, label[None, :], len(label)).min(axis=1))
+        least = least[least]
+        if (least == label).all():
+            break
+        label = least
+    return label
+
+
 def similar(grams: np.ndarray, sizes: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
     """Label of the connected sets each set belongs to; ``grams`` holds the elements set by set.
 
@@ -46,6 +59,8 @@ def similar(grams: np.ndarray, sizes: np.ndarray, side: np.ndarray, percent: int
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     across = side.min() != side.max()
+    if not len(rows):
+        return label
     overlap = np.zeros((len(rows), len(rows)), np.float32)
     for start in range(0, int(shared.sum()), COLUMNS):
         first, last = np.searchsorted(column, [start, start + COLUMNS])
@@ -66,16 +81,8 @@ def similar(grams: np.ndarray, sizes: np.ndarray, side: np.ndarray, percent: int
             rows, overlap, alive = rows[going], overlap[np.ix_(going, going)], alive[np.ix_(going, going)]
         if not len(rows):
             return label
-    if not len(rows):
-        return label
-    inner = np.arange(len(rows))  # at the end nothing is left to come, so pairs alive are links
-    while True:
-        least = np.minimum(inner, np.where(alive, inner[None, :], n).min(axis=1))
-        least = least[least]
-        if (least == inner).all():
-            label[rows] = rows[inner]
-            return label
-        inner = least
+    label[rows] = rows[connected(alive)]  # at the end nothing is left to come, so pairs alive are links
+    return label
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -99,13 +106,12 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pieces)
 
 
-def _links(percent: int):
+def _links(compare: Callable[[pa.Table], np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in _runs(batches):
             if unit.num_rows > 1:
                 unit = unit.combine_chunks()
-                ids, lists = np.array(unit["doc_id"]), unit["shingles"].chunk(0)
-                label = similar(np.array(lists.flatten()), np.array(lists.value_lengths()), np.array(unit["tile"]), percent)
+                ids, label = np.array(unit["doc_id"]), compare(unit)
                 joined = label != np.arange(len(ids))
                 if joined.any():
                     yield pa.record_batch([pa.array(ids[label[joined]]), pa.array(ids[joined])], names=["a", "b"])
@@ -120,6 +126,20 @@ def links_in_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     and ``sets(doc_id, shingles)`` holds their elements. The links join exactly those sets that
     chains of similar pairs join within the cell.
     """
+    def compare(unit: pa.Table) -> np.ndarray:
+        lists = unit["shingles"].chunk(0)
+        return similar(np.array(lists.flatten()), np.array(lists.value_lengths()), np.array(unit["tile"]), percent)
+
+    return compared_in_tiles(members, sets, percent, compare)
+
+
+def compared_in_tiles(members: DataFrame, values: DataFrame, percent: int, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Links ``a, b`` that ``compare`` finds among the members of every cell.
+
+    ``compare`` is given the rows of ``values`` for one tile or two, told apart by ``tile``, and
+    returns for each row the position of a row that it is connected with, its own for none.
+    ``percent`` is the least similarity of the sets whose sizes ``members`` names.
+    """
     whole = members.groupBy("cell").agg(F.count(F.lit(1)).alias("_sets"), F.sum("n_shingles").alias("_elements"))
     small = (F.col("_sets") <= ROWS) & (F.col("_elements") <= ELEMENTS)
     placed = members.join(whole.where("_sets > 1"), "cell").select("cell", "doc_id", "n_shingles", F.when(small, -1).otherwise(
@@ -142,5 +162,5 @@ def links_in_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
                    units(F.col("above"), lambda other: (level, part, level + 1, other)),
                    units(F.col("below"), lambda other: (level - 1, other, level, part)))
     sent = placed.select("doc_id", "cell", F.explode(met).alias("unit"), (level * (1 << 32) + part).alias("tile"))
-    return sent.join(sets, "doc_id").repartition("cell", "unit").sortWithinPartitions("cell", "unit").mapInArrow(
-        _links(percent), "a long, b long")
+    return sent.join(values, "doc_id").repartition("cell", "unit").sortWithinPartitions("cell", "unit").mapInArrow(
+        _links(compare), "a long, b long")
