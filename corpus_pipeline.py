@@ -2,7 +2,8 @@
 
 ``run`` applies the stages in order. Each stage's result is written as Parquet below the
 shared work folder and read back for the next one, so a lost executor costs at most part of
-one stage.
+one stage. Tables that only a stage needs are deleted once its result is written, the results
+of all stages but the last at the end.
 """
 from __future__ import annotations
 
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthframe.llm.corpus import read_table, written
+from growthframe.llm.corpus import read_table, temporary_tables, written
 from growthframe.llm.line_dedup import drop_shared_lines
 from growthframe.llm.mixing import mix_sources
 from growthframe.llm.near_duplicates import keep_one_of_each
@@ -57,6 +58,8 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder; returns the packed pieces."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    with temporary_tables() as tables:
+        for name, stage in STAGES:
+            with temporary_tables() as parts:
+                docs = parts.keep(written(stage(spark, docs, tables_dir), name.replace(" ", "-")))
+        return tables.keep(docs)
