@@ -7,6 +7,7 @@ first exposure; non-buyers count as zero revenue.
 """
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,7 @@ from growthframe.functions.text import norm_label
 from growthframe.functions.time import utc_date
 from growthframe.operators.distribution import exact_quantiles
 from growthframe.operators.hypothesis import holm_adjust, mann_whitney, pooled_z_columns, welch_t_test
+from growthframe.operators.sequential import spending_boundaries
 from growthframe.plans.payments import purchases
 from growthframe.session import dataset_dir, reliable_checkpoint
 from growthframe.sources.sinks import overwrite_table
@@ -240,3 +242,33 @@ def ab_platform_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = holm_adjust(t, "p_value", ["experiment"])
     return t.select("experiment", "platform", "users_control", "users_treatment", "conv_control",
                     "conv_treatment", "z", "p_value", "p_holm")
+
+
+def ab_sequential_monitoring(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Conversion test at every day of a running experiment, with boundaries for stopping early.
+
+    A user counts once their attribution window is over. The error rate spent by a look is
+    ``alpha`` times the cube of the share of users seen, so looking often costs no more false
+    alarms than one test at the end. Boundaries need only a row per experiment and day.
+    """
+    _, _, outcomes = _load(spark, tables_dir)
+    arm = lambda name, buyers=False: F.count_if((F.col("arm") == name) & (F.col("is_buyer") if buyers else F.lit(True)))
+    daily = outcomes.groupBy("experiment", F.date_add(utc_date("first_exposed_at"), ATTRIBUTION_DAYS).alias("day")).agg(
+        arm(CONTROL).alias("uc"), arm(TREATMENT).alias("ut"), arm(CONTROL, True).alias("bc"), arm(TREATMENT, True).alias("bt"),
+        F.count(F.lit(1)).alias("n"))
+    all_days = Window.partitionBy("experiment")
+    so_far = all_days.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    looks = daily.select("experiment", "day", *[F.sum(c).over(so_far).alias(c) for c in ("uc", "ut", "bc", "bt")],
+                         ratio(F.sum("n").over(so_far), F.sum("n").over(all_days)).alias("information"))
+    test = pooled_z_columns(F.col("bc"), F.col("uc"), F.col("bt"), F.col("ut"))
+    looks = looks.select("experiment", "day", F.col("uc").alias("users_control"), F.col("ut").alias("users_treatment"),
+                         *[test[c].alias(c) for c in ("conv_control", "conv_treatment", "z")], "information",
+                         (alpha * F.pow("information", F.lit(3))).alias("alpha_spent"))
+
+    def bounded(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day")
+        return rows.assign(boundary=spending_boundaries(rows["information"].to_list(), rows["alpha_spent"].to_list()))
+
+    looks = looks.groupBy("experiment").applyInPandas(bounded, T.StructType([*looks.schema.fields, T.StructField("boundary", T.DoubleType())]))
+    reached = F.coalesce(F.abs("z") >= F.col("boundary"), F.lit(False))
+    return looks.withColumn("stopped", F.max(reached).over(so_far))

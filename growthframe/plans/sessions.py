@@ -117,19 +117,23 @@ def sessionize(sessions: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Dat
 
 
 UTM_FIELDS = ("utm_source", "utm_medium", "utm_campaign")
-UTM_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in UTM_FIELDS]))
+UTM_SCHEMA = T.ArrayType(T.StructType([*[T.StructField(name, T.StringType()) for name in UTM_FIELDS],
+                                       T.StructField("seal", T.LongType())]))
 
 
 def parse_utm(sessions: DataFrame) -> DataFrame:
     """Typed UTM fields from the JSON payload; ``is_malformed`` when it is not a complete object.
 
-    The payload is read as the only element of an array, so text after the object, which
-    the parser would not look at otherwise, makes it malformed.
+    The parser does not look at text after the end of a value. The payload is therefore read as
+    the first of two elements, the second holding a hash of it: a payload that closes the array
+    early, or holds more than one value, does not leave the hash in second and last place.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col("utm"), F.lit("]")), UTM_SCHEMA,
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    seal = F.xxhash64("utm")
+    parsed = F.from_json(F.concat(F.lit("["), F.col("utm"), F.lit(',{"seal":'), seal.cast("string"), F.lit("}]")), UTM_SCHEMA,
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     df = sessions.where(F.col("utm").isNotNull()).withColumn("_all", parsed).withColumn("_p", F.get("_all", F.lit(0)))
-    bad = F.col("_p").isNull() | (F.size("_all") != 1) | ~strip("utm").startswith("{")
+    sealed = (F.size("_all") == 2) & (F.get("_all", F.lit(1))["seal"] == seal)
+    bad = F.col("_p").isNull() | ~F.coalesce(sealed, F.lit(False)) | ~strip("utm").startswith("{")
     return df.select("session_id", "utm", bad.alias("is_malformed"),
                      *[F.when(~bad, F.col(f"_p.{c}")).alias(c) for c in UTM_FIELDS])
 
