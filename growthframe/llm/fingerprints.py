@@ -31,6 +31,8 @@ IDF_BAND = (2.5, 12.0)
 LEVELS, SUBSETS = range(1, 13), 16
 #: UTF-8 bytes of consecutive documents that are compared with their neighbours in one range.
 RANGE_BYTES = 16 << 20
+#: The driver knows the bounds of all ranges, so larger corpora have larger ranges instead of more.
+MOST_RANGES = 100_000
 
 _WIDTHS = [min(SUBSETS, 1 << level) for level in LEVELS]
 _SLOTS = sum(_WIDTHS)
@@ -152,7 +154,7 @@ def _beside_next(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"))
     size = docs.agg(F.sum(F.octet_length("text") + F.lit(8))).first()[0] or 0
-    n = int(size) // RANGE_BYTES + 1
+    n = min(int(size) // RANGE_BYTES + 1, MOST_RANGES)
     cuts = np.unique(docs.select("place").approxQuantile("place", [k / n for k in range(1, n)], 1 / (4 * n))
                      if n > 1 else []).astype(np.int64)
 
@@ -176,7 +178,7 @@ def _beside_next(docs: DataFrame) -> DataFrame:
     sent = docs.withColumns({"own": range_of("place"), "closes": range_before("place")}).select(
         "doc_id", "text", "place", F.explode(F.when(F.col("closes") < 0, F.array(own)).otherwise(
             F.array(own, next_one))).alias("to")).select("doc_id", "text", "place", "to.range", "to.ahead")
-    return sent.repartition(n, "range").sortWithinPartitions("range", "ahead", "place", "text")
+    return sent.repartitionById(n, F.col("range")).sortWithinPartitions("range", "ahead", "place", "text")
 
 
 def neighbour_fingerprints(docs: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ _SHORT = (r"(?=[A-Za-z_/+=-]{0,14}[0-9])(?=[0-9_/+=-]{0,14}[A-Za-z])"
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
+    # 13 to 19 digits, from the first to the last of a run of digits
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # letters and digits mixed: as long as keys are, or as short as passwords where a word announces them
     "credential": r"(?:(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,40}[0-9])(?=[0-9_/+=-]{0,40}[A-Za-z])"
@@ -47,17 +48,14 @@ KNOWN = "^(?:sk[-_]|pk[-_]|gh[pousr]_|xox[abp]-|AKIA|AIza|eyJ|[0-9a-fA-F]{32,}$)
 LABELERS = ["format", "known", "context"]
 ROUNDS = 50
 
+#: Matches of a text that are placed one after the other.
+RUN = 256
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def located(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` as ``start, end, value``, in code points with the end exclusive.
-
-    Positions are sums over the matches and the pieces of text between them.
-    """
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+def _placed(pieces: Column, at: Column) -> Column:
+    """Spans of a few ``pieces(gap, value)`` in a row, the first gap beginning at ``at``."""
+    none = F.struct(at.alias("at"), F.array().cast(_SPANS).alias("found"))
 
     def add(done: Column, piece: Column) -> Column:
         start = done["at"] + F.char_length(piece["gap"])
@@ -69,6 +67,24 @@ def located(text: Column, pattern: str) -> Column:
     return F.aggregate(pieces, none, add, lambda done: done["found"])
 
 
+def located(text: Column, pattern: str) -> Column:
+    """All matches of ``pattern`` as ``start, end, value``, in code points with the end exclusive.
+
+    Positions are sums over the matches and the pieces of text between them. Adding a match
+    copies those before it, so long lists are cut into runs of ``RUN``, each of which begins
+    where the lengths of the earlier runs end.
+    """
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    length = lambda run: F.aggregate(run, F.lit(0), lambda total, piece: total + F.char_length(piece["gap"]) + F.coalesce(
+        F.char_length(piece["value"]), F.lit(0)))
+    runs = lambda every: F.transform(F.sequence(F.lit(0), F.floor((F.size(every) - 1) / RUN).cast("int")), lambda k: F.slice(every, k * RUN + 1, RUN))
+    begin = lambda lengths, k: F.aggregate(F.slice(lengths, F.lit(1), k), F.lit(0), lambda total, n: total + n)
+    in_runs = lambda cut: let(F.transform(cut, length), lambda lengths: F.flatten(F.transform(
+        cut, lambda run, k: _placed(run, begin(lengths, k)))))
+    return let(pieces, lambda every: F.when(F.size(every) <= RUN, _placed(every, F.lit(0))).otherwise(let(runs(every), in_runs)))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -210,4 +226,5 @@ def corpus_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in all documents of a corpus folder."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
-                        F.sha2(listed(*BASE_KINDS), 256).alias("base_sha256"), listed(*PATTERNS).alias("spans"))
+                        F.sha2(listed(*BASE_KINDS), 256).alias("base_sha256"), listed(*PATTERNS).alias("spans"),
+                        sum(F.size(kind) for kind in PATTERNS).cast("long").alias("n_spans"))

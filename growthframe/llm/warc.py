@@ -8,11 +8,12 @@ ordered by URL and capture time although no task ever holds it.
 """
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -25,8 +26,10 @@ from growthframe.session import work_dir
 
 #: Payloads below this many bytes are stored each time.
 LEAST_SHARED = 100
-#: One archive is read back by one task, so its size is bounded.
-RECORDS_PER_FILE = 10_000
+#: One archive is read back by one task, so its size is bounded: records, and unpacked bytes on average.
+RECORDS_PER_FILE, BYTES_PER_FILE = 10_000, 64 << 20
+#: Index entries that one task merges.
+ENTRIES_PER_MERGE = 200_000
 #: WARC requires a date; this one stands for an unknown capture time.
 NO_DATE = "1970-01-01T00:00:00Z"
 
@@ -74,8 +77,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Any store that Spark writes to will do: each record is one row of text, and the "line
     separator" is the pair of line ends that closes a record.
     """
+    size = pages.agg(F.avg(F.coalesce(F.octet_length("html"), F.lit(0)))).first()[0] or 0
     _records(spread(pages)).write.option("lineSep", _END).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        "maxRecordsPerFile", max(1, min(RECORDS_PER_FILE, int(BYTES_PER_FILE / (size + 500))))).text(path)
 
 
 def url_key(url: str) -> str:
@@ -90,17 +94,22 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + port + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
-def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
-    """Headers, block, offset and length of every record of one unpacked archive."""
+def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
+    """Headers, block, offset and length of every record of one archive, unpacked one by one."""
     at = 0
-    while at < len(content):
-        split = content.index(b"\r\n\r\n", at)
-        head = dict(x.split(": ", 1) for x in content[at:split].decode().split("\r\n")[1:])
-        end = split + 4 + int(head["Content-Length"])
-        if content[end:end + 4] != b"\r\n\r\n":
+    while first := archive.readline():
+        head, size = {}, len(first)
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError(f"the record at {at} ends within its headers")
+            name, _, value = line.decode().rstrip("\r\n").partition(": ")
+            head[name], size = value, size + len(line)
+        block = archive.read(int(head["Content-Length"]))
+        if archive.read(4) != b"\r\n\r\n":
             raise ValueError(f"the record at {at} does not end where its length says")
-        yield head, content[split + 4:end], at, end + 4 - at
-        at = end + 4
+        size += 2 + len(block) + 4
+        yield head, block, at, size
+        at += size
 
 
 def _number(name: str | None) -> int | None:
@@ -117,7 +126,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, packed in zip(batch.column("path").to_pylist(), batch.column("content")):
             run = []
-            for head, block, offset, length in read_records(zlib.decompress(packed.as_buffer(), 31)):
+            for head, block, offset, length in read_records(gzip.open(pa.BufferReader(packed.as_buffer()))):
                 digest = head["WARC-Payload-Digest"].removeprefix("sha256:")
                 http, _, payload = block.partition(b"\r\n\r\n")
                 if head["WARC-Type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
@@ -193,7 +202,8 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     runs = written(files.mapInArrow(_runs, RUNS), "capture-runs")
-    return runs.repartitionByRange("url_key", "captured", "page_id").mapInArrow(_merge, ENTRIES)
+    merges = max(runs.count() // ENTRIES_PER_MERGE + 1, spark.sparkContext.defaultParallelism)
+    return runs.repartitionByRange(merges, "url_key", "captured", "page_id").mapInArrow(_merge, ENTRIES)
 
 
 def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:

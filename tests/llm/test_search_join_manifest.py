@@ -179,3 +179,61 @@ def test_working_names_do_not_clash(spark):
     for out in (mixing.mix_sources(docs), line_dedup.drop_shared_lines(docs), repeated_passages.without_repeats(docs)):
         row = out.select(docs.columns).first()
         assert row.epochs == row._doc == row._cut == row.own_0 == "mine"
+
+
+def test_archives_of_long_pages_and_repeated_ids(spark, tmp_path, monkeypatch):
+    from growthframe.llm import warc
+
+    monkeypatch.setattr(warc, "BYTES_PER_FILE", 300_000)
+    texts = [prose(k, 20_000) for k in range(6)] + [prose(1, 20_000), "short", "short", None]
+    pages = spark.createDataFrame([(max(k, 1), f"http://a.example/{k}", t) for k, t in enumerate(texts)], "page_id long, url string, html string")
+    rows = warc.archive_pages(pages.coalesce(1), str(tmp_path / "archives")).collect()
+    assert len({r.file for r in rows}) >= 3
+    assert sorted((r.page_id, r.payload_digest, r.payload_bytes, r.record_type) for r in rows) == sorted(
+        (max(k, 1), sha(t or ""), len(t or ""), "revisit" if k == 6 else "response") for k, t in enumerate(texts))
+
+
+def test_personal_data_in_a_table_of_numbers(spark):
+    """Many matches in one text, placed in runs; the numbers are made up."""
+    from growthframe.llm import personal_data
+
+    text = " ".join(f"10.{k % 999}.0.{k % 7}" for k in range(5000))
+    want = [m.span() for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text) if all(int(n) < 256 for n in m[0].split("."))]
+    found = personal_data.find_personal_data(frame(spark, [text])).first()
+    assert [(s.start, s.end) for s in found.ip] == want and len(want) > 4 * personal_data.RUN
+
+
+def test_contract_of_digest_columns(spark, tmp_path):
+    """The registered jobs derive counts and digests from what the operators find."""
+    from growthframe.llm import line_dedup, personal_data, quality_rules
+
+    line = "a line that three documents share"
+    texts = [f"{line}\nown {k}" for k in range(3)] + ["call +1 234 567 8901", None]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    lines = {r.doc_id: r for r in line_dedup.corpus_line_dedup(spark, str(tmp_path)).collect()}
+    assert [(lines[k].n_lines, lines[k].n_dropped, lines[k].kept_sha256) for k in range(5)] == [
+        (2, 1, sha("own 0")), (2, 1, sha("own 1")), (2, 0, sha(texts[2])), (1, 0, sha(texts[3])), (1, 0, sha(""))]
+    found = {r.doc_id: r for r in personal_data.corpus_personal_data(spark, str(tmp_path)).collect()}
+    assert (found[3].n_phone, found[3].n_spans, found[3].spans, found[3].base_sha256) == (1, 1, "phone:5:20", sha("phone:5:20"))
+    assert (found[4].n_spans, found[4].base_sha256) == (0, sha(""))
+    failed = {r.doc_id: r.base_failed for r in quality_rules.corpus_quality_rules(spark, str(tmp_path)).collect()}
+    assert failed == {0: True, 1: True, 2: True, 3: True, 4: True}
+
+
+def test_held_out_labels_are_never_learned_from(spark, tmp_path):
+    from growthframe.llm import quality_classifier
+
+    ids = list(range(240))
+    held = {r.doc_id for r in spark.createDataFrame([(k,) for k in ids], "doc_id long").where(quality_classifier.held_out()).collect()}
+    docs = frame(spark, [("good words here " if k % 2 else "bad junk there ") * 5 + prose(k, 5) for k in ids], ids)
+    scores = []
+    for flip in (0, 1):  # turning the held-out labels around changes nothing
+        root = str(tmp_path / str(flip))
+        docs.write.parquet(f"{root}/documents.parquet")
+        spark.createDataFrame([(k, (k % 2) ^ (flip and k in held), 0) for k in ids], "doc_id long, quality int, toxic int").write.parquet(
+            f"{root}/labels.parquet")
+        rows = {r.doc_id: r for r in quality_classifier.corpus_quality(spark, root).collect()}
+        assert {k for k, r in rows.items() if r.held_out} == held
+        scores.append([rows[k].score for k in ids])
+    assert scores[0] == pytest.approx(scores[1])
+    assert all((score >= 0.5) == bool(k % 2) for k, score in zip(ids, scores[0]))
