@@ -225,7 +225,7 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
 
     ids = list(range(240))
     held = {r.doc_id for r in spark.createDataFrame([(k,) for k in ids], "doc_id long").where(quality_classifier.held_out()).collect()}
-    docs = frame(spark, [("good words here " if k % 2 else "bad junk there ") * 5 + prose(k, 5) for k in ids], ids)
+    docs = frame(spark, [("good words here " if k % 2 else "BUY 100% NOW!!! ") * 5 + prose(k, 5) for k in ids], ids)
     scores = []
     for flip in (0, 1):  # turning the held-out labels around changes nothing
         root = str(tmp_path / str(flip))
