@@ -20,7 +20,7 @@ from growthframe.operators.hypothesis import holm_adjust, mann_whitney, pooled_z
 from growthframe.operators.sequential import spending_boundaries
 from growthframe.plans.payments import purchases
 from growthframe.session import dataset_dir, reliable_checkpoint
-from growthframe.sources.sinks import overwrite_table
+from growthframe.sources.sinks import overwrite_split, overwrite_table
 from growthframe.sources.tables import TableSource
 
 CONTROL = "control"
@@ -102,15 +102,11 @@ def _load(spark: SparkSession, tables_dir: str):
 
 def ingest_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assignment table (one arm per experiment and user); users in both arms quarantined with their arms."""
-    ua = user_arms(TableSource(spark, tables_dir).read("exposures")).persist()  # reused by two writes
-    table = dataset_dir(spark, tables_dir, "assignments")
-    overwrite_table(ua.where(F.size("arms") == 1).select(
-        "experiment", "user_id", F.col("arms")[0].alias("arm"), "first_exposed_at", "exposures", "platform",
-        "last_exposed_at"), table)
-    overwrite_table(ua.where(F.size("arms") > 1).select("experiment", "user_id", "arms"),
-                    dataset_dir(spark, tables_dir, "assignments_quarantine"))
-    ua.unpersist()
-    return spark.read.schema(ASSIGNMENT_SCHEMA).parquet(table).drop("last_exposed_at")
+    ua = user_arms(TableSource(spark, tables_dir).read("exposures")).where(F.size("arms") > 0).select(
+        "*", F.get("arms", F.lit(0)).alias("arm"), (F.size("arms") == 1).alias("one_arm"))
+    assigned, both = overwrite_split(ua, "one_arm", dataset_dir(spark, tables_dir, "assignments"))
+    overwrite_table(both.select("experiment", "user_id", "arms"), dataset_dir(spark, tables_dir, "assignments_quarantine"))
+    return assigned.select(ASSIGNMENT_SCHEMA.names).drop("last_exposed_at")
 
 
 def ab_exposure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

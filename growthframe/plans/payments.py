@@ -10,7 +10,7 @@ from growthframe.functions.time import months_between_idx, utc_month
 from growthframe.operators.distribution import fixed_histogram, flag_outliers, quartile_summary
 from growthframe.operators.tabular import enrich, time_trend
 from growthframe.session import dataset_dir
-from growthframe.sources.sinks import overwrite_table
+from growthframe.sources.sinks import overwrite_split, overwrite_table
 from growthframe.sources.tables import TableSource
 
 SPAN_START = "2025-01-01"
@@ -48,14 +48,10 @@ def ingest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both tables are overwritten, so a rerun replaces them. Returns the clean table.
     """
-    clean = clean_payments(TableSource(spark, tables_dir).read("payments")).persist()  # reused by two writes
-    out = dataset_dir(spark, tables_dir, "payments")
-    overwrite_table(clean.where(F.col("amount").isNotNull()), out, ["paid_month"])
-    overwrite_table(clean.where(F.col("amount").isNull()).withColumn("reason", F.lit("amount is NULL")),
-                    dataset_dir(spark, tables_dir, "payments_quarantine"))
-    clean.unpersist()
-    df = spark.read.schema(CLEAN_PAYMENT_SCHEMA).parquet(out)
-    return df.select("payment_id", "user_id", "paid_at", "amount", "status", "method", "paid_month", "is_purchase")
+    every = clean_payments(TableSource(spark, tables_dir).read("payments")).withColumn("has_amount", F.col("amount").isNotNull())
+    clean, bad = overwrite_split(every, "has_amount", dataset_dir(spark, tables_dir, "payments"), ["paid_month"])
+    overwrite_table(bad.withColumn("reason", F.lit("amount is NULL")), dataset_dir(spark, tables_dir, "payments_quarantine"))
+    return clean.select("payment_id", "user_id", "paid_at", "amount", "status", "method", "paid_month", "is_purchase")
 
 
 def payment_amount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,12 +18,13 @@ from growthframe.operators.dedup import latest_per_key
 from growthframe.operators.distribution import column_profile, exact_quantiles
 from growthframe.operators.tabular import crosstab
 from growthframe.session import dataset_dir
-from growthframe.sources.sinks import overwrite_table
+from growthframe.sources.sinks import overwrite_split, overwrite_table
 from growthframe.sources.tables import TableSource
 
 SPAN_START = "2025-01-01"
 SPAN_END = "2026-07-01"  # exclusive
 VISIT_GAP_MINUTES = 30
+CHUNK = 3_600_000_000  # an hour in microseconds
 
 CLEAN_SESSION_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -86,7 +87,7 @@ def sessionize(sessions: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Dat
 
     A session joins the current visit when it starts at most ``gap_minutes`` after
     the largest end so far. The running maximum and the visit counter are two-level
-    scans: exact within each (user, UTC day) chunk, with carries from the chunk
+    scans: exact within each (user, hour) chunk, with carries from the chunk
     summaries, so a user with a huge history is spread over many tasks.
     Output: user_id, visit_start, visit_end, sessions, page_views.
     """
@@ -95,7 +96,7 @@ def sessionize(sessions: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Dat
          .select("user_id", "session_id", "page_views",
                  F.unix_micros("session_start").alias("s_us"),
                  F.unix_micros(F.coalesce("session_end", "session_start")).alias("e_us"),
-                 utc_date("session_start").alias("chunk")))
+                 F.floor(F.unix_micros("session_start") / CHUNK).alias("chunk")))
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("s_us", "session_id")
     s = s.withColumn("local_prev_max", F.max("e_us").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
     chunks = s.groupBy("user_id", "chunk").agg(F.max("e_us").alias("chunk_max"))
@@ -148,14 +149,11 @@ def ingest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table with the reason. Returns the written clean table.
     """
     raw = TableSource(spark, tables_dir).read("app_sessions")
-    resolved = normalize_sessions(latest_sessions(raw)).persist()  # reused by two writes
-    out = dataset_dir(spark, tables_dir, "sessions")
-    overwrite_table(resolved.where("is_valid").drop("is_valid"), out, ["session_month"])
-    overwrite_table(resolved.where(~F.col("is_valid")).drop("is_valid")
-                    .withColumn("reason", F.lit("session_end before session_start")),
+    clean, bad = overwrite_split(normalize_sessions(latest_sessions(raw)), "is_valid", dataset_dir(spark, tables_dir, "sessions"),
+                                 ["session_month"])
+    overwrite_table(bad.withColumn("reason", F.lit("session_end before session_start")),
                     dataset_dir(spark, tables_dir, "sessions_quarantine"))
-    resolved.unpersist()
-    return spark.read.schema(CLEAN_SESSION_SCHEMA).parquet(out)
+    return clean.select(CLEAN_SESSION_SCHEMA.names)
 
 
 def user_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -37,6 +38,17 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.save(path)
 
 
+def overwrite_split(df: DataFrame, flag: str, path: str, partition_by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write rows once, partitioned by the boolean ``flag`` first, and return both sides as stored tables.
+
+    Good and bad rows come from the same computation, which so runs once and keeps nothing in
+    the executors' memory; reading either side touches only its own folders.
+    """
+    overwrite_table(df, path, [flag, *(partition_by or [])])
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.where(F.col(flag)).drop(flag), stored.where(~F.col(flag)).drop(flag)
+
+
 def overwrite_partition(df: DataFrame, path: str, column: str, value) -> None:
     """Replace exactly one partition ``column=value`` of the table at ``path``.
 
