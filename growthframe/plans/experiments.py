@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from growthframe.functions.stats import chi_square_upper_p, lift, ratio
 from growthframe.functions.text import norm_label
-from growthframe.functions.time import utc_date
+from growthframe.functions.time import utc_date, utc_ts, whole_days_between
 from growthframe.operators.distribution import exact_quantiles
 from growthframe.operators.hypothesis import holm_adjust, mann_whitney, pooled_z_columns, welch_t_test
 from growthframe.operators.sequential import spending_boundaries
 from growthframe.plans.payments import purchases
+from growthframe.plans.sessions import latest_sessions
 from growthframe.session import dataset_dir, reliable_checkpoint
 from growthframe.sources.sinks import overwrite_split, overwrite_table
 from growthframe.sources.tables import TableSource
@@ -268,3 +269,35 @@ def ab_sequential_monitoring(spark: SparkSession, tables_dir: str, alpha: float
     looks = looks.groupBy("experiment").applyInPandas(bounded, T.StructType([*looks.schema.fields, T.StructField("boundary", T.DoubleType())]))
     reached = F.coalesce(F.abs("z") >= F.col("boundary"), F.lit(False))
     return looks.withColumn("stopped", F.max(reached).over(so_far))
+
+
+def ab_experiment_plan(spark: SparkSession, tables_dir: str, as_of: str = "2026-07-01", span_days: int = 90,
+                       lifts: tuple[int, ...] = (5, 10, 20)) -> DataFrame:
+    """Users and days that a conversion test needs for each relative lift, per device and overall.
+
+    Sizes are for two equal arms, a two-sided error rate of 5 % and a power of 80 %. Traffic and
+    conversion come from the ``span_days`` before the last full attribution window. ``days`` is
+    NULL where the whole span had too few users.
+    """
+    src = TableSource(spark, tables_dir)
+    window = F.expr(f"INTERVAL {ATTRIBUTION_DAYS} DAYS")
+    end = utc_ts(as_of) - window
+    start = end - F.expr(f"INTERVAL {span_days} DAYS")
+    visits = latest_sessions(src.read("app_sessions"), ["user_id", "session_start", "device"]).where(
+        F.col("user_id").isNotNull() & (F.col("session_start") >= start) & (F.col("session_start") < end))
+    entry = visits.groupBy("user_id").agg(F.min(F.struct("session_start", "session_id", norm_label("device").alias("device"))).alias("e"))
+    entry = entry.select("user_id", F.col("e.session_start").alias("entered"), "e.device")
+    buyers = purchases(src.read("payments")).join(entry, "user_id").where(
+        (F.col("paid_at") >= F.col("entered")) & (F.col("paid_at") < F.col("entered") + window)).select("user_id").distinct()
+    users = entry.join(buyers.withColumn("bought", F.lit(1)), "user_id", "left").select(
+        F.explode(F.array("device", F.lit(None).cast("string"))).alias("device"), "bought", whole_days_between(F.col("entered"), start).alias("day"))
+    by_device = users.groupBy("device").agg(F.count(F.lit(1)).alias("entrants"), ratio(F.count("bought"), F.count(F.lit(1))).alias("conversion"),
+                                            F.array(*[F.count_if(F.col("day") <= k) for k in range(span_days)]).alias("entered_by"))
+    plan = by_device.withColumn("lift_pct", F.explode(F.array(*[F.lit(lift_pct) for lift_pct in lifts])))
+    p = F.col("conversion")
+    q = p * (1 + F.col("lift_pct") / 100)
+    size = F.ceil((1.959964 + 0.841621) ** 2 * (p * (1 - p) + q * (1 - q)) / ((q - p) * (q - p)))
+    plan = plan.withColumn("users_per_arm", F.when((p > 0) & (q < 1), size))
+    days = F.size(F.filter("entered_by", lambda n: n < 2 * F.col("users_per_arm"))) + 1
+    return plan.select("device", "lift_pct", "entrants", "conversion", "users_per_arm",
+                       F.when(F.col("users_per_arm").isNotNull() & (days <= span_days), days).alias("days"))
