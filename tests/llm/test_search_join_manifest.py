@@ -203,8 +203,8 @@ def test_personal_data_in_a_table_of_numbers(spark):
     assert [(s.start, s.end) for s in found.ip] == want and len(want) > 4 * personal_data.RUN
 
 
-def test_contract_of_digest_columns(spark, tmp_path):
-    """The registered jobs derive counts and digests from what the operators find."""
+def test_counts_and_digests_of_corpus_jobs(spark, tmp_path):
+    """The jobs derive counts and digests from what the operators find; the number is made up."""
     from growthframe.llm import line_dedup, personal_data, quality_rules
 
     line = "a line that three documents share"
@@ -225,6 +225,7 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
 
     ids = list(range(240))
     held = {r.doc_id for r in spark.createDataFrame([(k,) for k in ids], "doc_id long").where(quality_classifier.held_out()).collect()}
+    # all texts are made up
     docs = frame(spark, [("good words here " if k % 2 else "BUY 100% NOW!!! ") * 5 + prose(k, 5) for k in ids], ids)
     scores = []
     for flip in (0, 1):  # turning the held-out labels around changes nothing
