@@ -35,9 +35,9 @@ def first_days(src: TableSource, as_of: str) -> DataFrame:
     users = hourly.groupBy("user_id").agg(F.min("first").alias("first"), F.collect_list(F.struct("hour", "visits", "pages")).alias("hours"))
     early = F.filter("hours", lambda h: h["hour"] + F.expr("interval 1 hour") <= after(SEEN_DAYS))
     total = lambda name: F.aggregate("early", F.lit(0).cast("long"), lambda t, h: t + F.coalesce(h[name], F.lit(0)))
-    users = users.where(after(SEEN_DAYS) <= utc_ts(as_of)).withColumn("early", early).select(
+    users = reliable_checkpoint(users.where(after(SEEN_DAYS) <= utc_ts(as_of)).withColumn("early", early).select(
         "user_id", "first.channel", c("first.session_start").alias("start"), after(SEEN_DAYS).alias("day_30"), after(VALUE_DAYS).alias("day_180"),
-        F.size("early").alias("active_hours"), total("visits").alias("visits"), total("pages").alias("pages"))
+        F.size("early").alias("active_hours"), total("visits").alias("visits"), total("pages").alias("pages")))
 
     seen = c("paid_at") < c("day_30")
     paid = purchases(src.read("payments")).join(users.select("user_id", "start", "day_30", "day_180"), "user_id").groupBy("user_id").agg(
