@@ -24,7 +24,7 @@ def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
-def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_monthly_active_users(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Estimated MAU per month and acquisition channel, plus channel 'all', zero-filled."""
     raw = TableSource(spark, tables_dir).read("app_sessions")
     ft = first_touch(latest_sessions(raw, ["user_id", "session_start", "channel", "device", "region",
@@ -37,7 +37,7 @@ def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFra
     overall = known.groupBy("month").agg(approx_distinct("user_id").alias("mau")).withColumn("channel", F.lit("all"))
     channels = ft.select("channel").distinct().unionByName(spark.range(1).select(F.lit("all").alias("channel")))
     grid = channels.withColumn("month", F.explode(F.sequence(
-        F.lit(SPAN_START).cast("date"), F.date_sub(F.lit(SPAN_END).cast("date"), 1), F.expr("INTERVAL 1 MONTH"))))
+        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1), F.expr("INTERVAL 1 MONTH"))))
     return (grid.join(per_channel.unionByName(overall), ["month", "channel"], "left")
             .select("month", "channel", F.coalesce("mau", F.lit(0)).cast("long").alias("mau")))
 

@@ -91,10 +91,10 @@ def monthly_revenue(spark: SparkSession, purchases_df: DataFrame, start: str, en
         F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"))
 
 
-def revenue_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_monthly_trend(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Monthly revenue, change on the previous month and a three-month moving average."""
     p = purchases(TableSource(spark, tables_dir).read("payments"))
-    m = monthly_revenue(spark, p, SPAN_START, SPAN_END)
+    m = monthly_revenue(spark, p, start, end)
     t = time_trend(m, "month", "revenue", span=3)
     return t.select("month", "purchases", "revenue", F.col("change").alias("mom_change"), F.col("moving_avg").alias("ma3"))
 

@@ -173,21 +173,21 @@ def user_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "first_purchase_at"))
 
 
-def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """DAU for every UTC day of the data span, days without activity as 0."""
+def daily_active_users(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """DAU for every UTC day from ``start`` until before ``end``, days without activity as 0."""
     raw = TableSource(spark, tables_dir).read("app_sessions", ["user_id", "session_start"])
-    return active_users(spark, raw, "day", SPAN_START, SPAN_END).select(
+    return active_users(spark, raw, "day", start, end).select(
         F.col("period").alias("day"), F.col("users").alias("dau"))
 
 
-def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """WAU per Monday-based UTC week covering the data span."""
+def weekly_active_users(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """WAU per Monday-based UTC week covering ``start`` until before ``end``."""
     raw = TableSource(spark, tables_dir).read("app_sessions", ["user_id", "session_start"])
-    return active_users(spark, raw, "week", SPAN_START, SPAN_END).select(
+    return active_users(spark, raw, "week", start, end).select(
         F.col("period").alias("week_start"), F.col("users").alias("wau"))
 
 
-def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_active_users(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """MAU per UTC month, overall (channel 'all') and per acquisition channel, zero-filled."""
     src = TableSource(spark, tables_dir)
     raw = src.read("app_sessions")
@@ -198,19 +198,19 @@ def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     overall = months.groupBy("period").agg(F.count(F.lit(1)).alias("mau")).withColumn("channel", F.lit("all"))
     channels = ft.select("channel").distinct().unionByName(spark.range(1).select(F.lit("all").alias("channel")))
     grid = channels.withColumn("period", F.explode(F.sequence(
-        F.lit(SPAN_START).cast("date"), F.date_sub(F.lit(SPAN_END).cast("date"), 1), F.expr("INTERVAL 1 MONTH"))))
+        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1), F.expr("INTERVAL 1 MONTH"))))
     counts = per_channel.unionByName(overall)
     return (grid.join(counts, ["period", "channel"], "left")
             .select(F.col("period").alias("month"), "channel",
                     F.coalesce("mau", F.lit(0)).cast("long").alias("mau")))
 
 
-def sticky_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sticky_factor(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Average DAU over each month's calendar days divided by that month's MAU."""
     raw = TableSource(spark, tables_dir).read("app_sessions", ["user_id", "session_start"])
-    dau = active_users(spark, raw, "day", SPAN_START, SPAN_END)
+    dau = active_users(spark, raw, "day", start, end)
     avg_dau = dau.groupBy(F.trunc("period", "month").alias("month")).agg(F.avg("users").alias("avg_dau"))
-    mau = active_users(spark, raw, "month", SPAN_START, SPAN_END).select(
+    mau = active_users(spark, raw, "month", start, end).select(
         F.col("period").alias("month"), F.col("users").alias("mau"))
     return (avg_dau.join(mau, "month")
             .select("month", "avg_dau", "mau", ratio(F.col("avg_dau"), F.col("mau")).alias("sticky")))

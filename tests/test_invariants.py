@@ -1,9 +1,12 @@
 """Invariants that must hold on the regular sample whatever the data: sizes fixed by the
 calendar, shares that sum to one, monotone windows, bounded ratios."""
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from growthframe.plans import advice, churn, cohorts, experiments, loyalty, payments, sessions
+from growthframe.plans import advice, approx, churn, cohorts, experiments, loyalty, payments, sessions
+from tests.tables import payment, session, ts, write_tables
 
 
 def test_calendar_sizes(spark, sf001):
@@ -67,3 +70,16 @@ def test_receipts_match_lines(spark, sf001):
     rec = loyalty.receipts_build(spark, sf001)
     assert rec.agg(F.sum("lines")).first()[0] == lines.count()
     assert rec.count() == lines.select("receipt_id").distinct().count()
+
+
+def test_activity_and_revenue_can_be_asked_for_any_span(spark):
+    folder = write_tables(spark, app_sessions=[session(1, 1, ts(2026, 6, 30)), session(2, 1, ts(2026, 8, 3)), session(3, 2, ts(2026, 8, 3))],
+                          payments=[payment(1, 1, ts(2026, 8, 3), Decimal("5.00"))])
+    span = ("2026-07-01", "2026-09-01")
+    assert [r.dau for r in sessions.daily_active_users(spark, folder, *span).where("dau > 0").collect()] == [2]
+    assert sessions.weekly_active_users(spark, folder, *span).agg({"wau": "max"}).first()[0] == 2
+    for job in (sessions.monthly_active_users, approx.approx_monthly_active_users):
+        assert {(r.month.month, r.channel): r.mau for r in job(spark, folder, *span).collect()} == {
+            (7, "all"): 0, (7, "organic"): 0, (8, "all"): 2, (8, "organic"): 2}
+    assert [r.mau for r in sessions.sticky_factor(spark, folder, *span).orderBy("month").collect()] == [0, 2]
+    assert [r.revenue for r in payments.revenue_monthly_trend(spark, folder, *span).orderBy("month").collect()] == [0, 5]
