@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthframe.functions.text import norm_code
+from growthframe.operators.ranking import top_k_per_group
 from growthframe.plans.baskets import item_pairs
 from growthframe.session import reliable_checkpoint
 from growthframe.sources.tables import TableSource
@@ -32,15 +33,13 @@ def item_closeness(held: DataFrame, least_both: int = LEAST_BOTH) -> DataFrame:
         "item_a", "item_b", (F.col("receipts") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("closeness"))
 
 
-def best_offers(held: DataFrame, closeness: DataFrame, items: int, k: int = OFFERS) -> DataFrame:
+def offers_by_table(held: DataFrame, closeness: DataFrame, items: int, k: int = OFFERS) -> DataFrame:
     """The ``k`` items with the highest scores that each customer hasn't bought: ``customer_id, rank, item, score``.
 
     Items are numbers below ``items``, in the order that breaks ties. The closeness table grows
     with the price list alone, never with customers or receipts, so each task gets it whole and
     adds up the rows of a customer's items; nothing but the offers leaves the task.
     """
-    if items > MOST_ITEMS:
-        raise ValueError(f"{items} items are more than the {MOST_ITEMS} whose closeness fits into each task")
     pairs = closeness.toPandas()
     a, b, c = pairs["item_a"].to_numpy("int32"), pairs["item_b"].to_numpy("int32"), pairs["closeness"].to_numpy("float64")
     shared = held.sparkSession.sparkContext.broadcast((a, b, c))
@@ -63,21 +62,37 @@ def best_offers(held: DataFrame, closeness: DataFrame, items: int, k: int = OFFE
         offers, "customer_id bigint, rank int, item int, score double")
 
 
-def personal_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offers_by_join(held: DataFrame, closeness: DataFrame, k: int = OFFERS) -> DataFrame:
+    """The same offers for price lists of any size: bought items are joined with the items close to them."""
+    close = closeness.select("item_a", "item_b", "closeness").union(closeness.select("item_b", "item_a", "closeness")).toDF("item", "other", "c")
+    scores = held.join(close, "item").groupBy("customer_id", F.col("other").alias("item")).agg(F.round(F.sum("c"), 9).alias("score"))
+    new = scores.where("score > 0").join(held, ["customer_id", "item"], "left_anti")
+    return top_k_per_group(new, ["customer_id"], [F.desc("score"), F.col("item")], k)
+
+
+def personal_offers(spark: SparkSession, tables_dir: str, most_items: int = MOST_ITEMS) -> DataFrame:
     """Up to five items per loyalty customer with the highest summed closeness to what they bought.
 
     All cards of a customer count together; returns, unknown items and receipts without a card
     don't count, and how often an item was bought makes no difference. Equal scores are ranked
-    by item code. Customers without any item of positive score get no row.
+    by item code. Customers without any item of positive score get no row. Price lists of more
+    than ``most_items`` items are joined instead of being sent to every task.
     """
     src = TableSource(spark, tables_dir)
     prices = src.read("price_list", ["item_code", "item_name", "category"]).withColumn("item_code", norm_code("item_code")).dropDuplicates(["item_code"])
-    codes = sorted(row.item_code for row in prices.select("item_code").where("item_code is not null").collect())
-    numbers = spark.createDataFrame(list(enumerate(codes)), "item int, item_code string")
+    known = prices.where("item_code is not null").select("item_code")
+    codes = [row.item_code for row in known.orderBy("item_code").limit(most_items + 1).collect()]
+    small = len(codes) <= most_items
+    if small:
+        prices = F.broadcast(prices)
+        items = F.broadcast(spark.createDataFrame(list(enumerate(codes)), "item int, item_code string"))
+    else:
+        items = known.select(F.col("item_code").alias("item"), "item_code")
     lines = src.read("basket_lines", ["receipt_id", "line_no", "card_id", "item_code", "quantity"]).dropDuplicates(["receipt_id", "line_no"])
     per_card = lines.where("quantity > 0 and card_id is not null").select("card_id", norm_code("item_code").alias("item_code")).join(
-        F.broadcast(numbers), "item_code").select("card_id", "item").distinct()
+        items, "item_code").select("card_id", "item").distinct()
     cards = src.read("loyalty_cards", ["card_id", "customer_id"]).where("customer_id is not null")
     held = reliable_checkpoint(per_card.join(cards, "card_id").select("customer_id", "item").distinct())
-    return best_offers(held, item_closeness(held), len(codes)).join(F.broadcast(numbers), "item").join(F.broadcast(prices), "item_code").select(
-        "customer_id", "rank", "item_code", "item_name", "category", "score")
+    closeness = item_closeness(held)
+    best = offers_by_table(held, closeness, len(codes)) if small else offers_by_join(held, closeness)
+    return best.join(items, "item").join(prices, "item_code").select("customer_id", "rank", "item_code", "item_name", "category", "score")

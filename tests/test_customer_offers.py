@@ -46,9 +46,10 @@ def test_offers_equal_a_plain_computation_and_ignore_amounts(spark):
     assert sorted(again) == sorted(rows)
 
 
-def test_too_many_items_are_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        offers.best_offers(spark.range(0), spark.range(0), offers.MOST_ITEMS + 1)
+def test_price_lists_too_large_for_one_task_give_the_same_offers(spark):
+    folder = _offer_tables(spark, extra=True)[0]
+    rows = offers.personal_offers(spark, folder).collect()
+    assert rows and sorted(offers.personal_offers(spark, folder, most_items=3).collect()) == sorted(rows)
 
 
 def test_card_holders_are_compared_with_alike_users_only(spark):
