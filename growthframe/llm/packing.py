@@ -11,11 +11,13 @@ lengths are powers of two, and a document that fits nowhere is cut to fill gaps.
 """
 from __future__ import annotations
 
+import gc
 import os
 import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +46,20 @@ def piece_cost(length):
     return length * (1 + QUADRATIC * length)
 
 
-#: A Latin word, with a comma or full stop at most. The vocabulary takes it in lower case and the mark apart.
-_PLAIN = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
+#: A Latin word and the marks after it, but for apostrophes. The vocabulary takes it in lower case and the marks apart.
+_PLAIN = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\\[-`{-~]*)")
+
+
+@contextmanager
+def without_cycle_search():
+    """Pause Python's search for reference cycles, which walks all known words again and again and finds none."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
 
 
 class WordIds:
@@ -82,18 +96,19 @@ class WordIds:
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.recent[word] = np.array(found.ids, "<u4").tobytes()
         # plain words are normal already and one piece each, so that the vocabulary's merges are all they need
+        tokenize = self.model.tokenize
         for word in self._unknown(set().union(*plain.values())):
-            ids = [token.id for token in self.model.tokenize(word.translate(self.letters))]
+            ids = [token.id for token in tokenize(word if word.isascii() else word.translate(self.letters))]
             self.recent[word] = struct.pack(f"<{len(ids)}I", *ids)
-        for word, (letters, mark) in plain.items():
-            self.recent[word] = self.recent[letters] + self.recent[mark] if mark else self.recent[letters]
+        for word, (letters, marks) in plain.items():
+            self.recent[word] = self.recent[letters] + self.recent[marks] if marks else self.recent[letters]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         # the vocabulary has lower case alone, but for the names of special tokens such as <|endoftext|>
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn(set(words))
         known = [self.recent[word] for word in words]
         # the ids of all words of all texts in a row, looked up in those of the distinct words
@@ -167,7 +182,8 @@ def _pack(path: str):
         first = TaskContext.get().partitionId() << 40  # sequences of different tasks have different numbers
         for load in _loads(batches):
             docs = load.column("doc_id").to_pylist()
-            ids = [found + end for text in load.column("text").chunks for found in words.encode(text)]
+            with without_cycle_search():
+                ids = [found + end for text in load.column("text").chunks for found in words.encode(text)]
             used: dict[int, int] = {}
             costs: dict[int, float] = {}
             rows = []

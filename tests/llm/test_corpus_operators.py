@@ -124,14 +124,35 @@ def test_packing_places_every_token_once(docs, repeats, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_words_coded_apart_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    pick = random.Random(5)  # texts made up for the test
+    parts = [*"abzAZßÉéÀÿøµªяЖ中İ'.,!#*-_@[]^`{|}~<>0129 \n\t  ", "<|endoftext|>", "'s", "n't", "'LL"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3000)]
+    want = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordIds(TOKENIZER).encode(pa.array(texts))] == [e.ids for e in want]
+
+
 def test_packing_balances_cost():
     lengths = np.array([2047, 1500, 1000, 900] + [60] * 60)
     pieces = packing.assign(lengths)
     assert sum(p[2] for p in pieces) == lengths.sum()
-    load = collections.Counter()
+    load, cost = collections.Counter(), collections.Counter()
     for _, _, length, sequence in pieces:
         load[sequence] += length
+        cost[sequence] += packing.piece_cost(length)
     assert all(n & (n - 1) == 0 and n <= 2048 for n in load.values())
+    # many documents of all lengths: full sequences cost nearly the same, unlike those filled one after the other
+    lengths = np.random.default_rng(1).integers(10, 1000, 2000)
+    cost, in_turn, load = collections.Counter(), collections.Counter(), collections.Counter()
+    for _, _, length, sequence in packing.assign(lengths):
+        load[sequence] += length
+        cost[sequence] += packing.piece_cost(length)
+    for start, length in zip(np.cumsum(np.sort(lengths)) - np.sort(lengths), np.sort(lengths)):
+        in_turn[start // 2048] += packing.piece_cost(length)
+    full = [cost[s] for s in load if load[s] == 2048]
+    assert np.std(full) < 0.5 * np.std(list(in_turn.values())[:-1])
 
 
 def test_fingerprints_and_edited_texts(docs, repeats, empty, monkeypatch):
