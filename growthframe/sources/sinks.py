@@ -60,6 +60,20 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value) -> None:
     df.drop(column).hint("rebalance").write.mode("overwrite").format("parquet").save(f"{path}/{column}={value}")
 
 
+def overwrite_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions ``column=value`` of all ``values`` with the rows of ``df``, and no others.
+
+    One write replaces those that ``df`` has rows for; the rest become empty. ``df`` is read
+    more than once and must not read the table itself.
+    """
+    filled = {row[0] for row in df.select(column).distinct().collect()}
+    if filled:
+        (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+    for value in set(values) - filled:
+        overwrite_partition(df.where("false"), path, column, value)
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table, or an empty frame of ``schema`` when it does not exist yet."""
     if table_exists(spark, path):

@@ -1,9 +1,13 @@
 """Streams: final tables equal the batch results, survive a restart, and follow the lateness rule."""
 import datetime as dt
+import pathlib
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from growthframe.plans import sessions
+from growthframe.sources import sinks
 from growthframe.sources.tables import RAW_SCHEMAS
 from growthframe.streaming import active_users, revenue
 from growthframe.streaming import sessions as live
@@ -111,3 +115,39 @@ def test_revenue_stream_loses_no_row_when_files_arrive_out_of_order(spark):
     got = {r.hour_start: (r.purchases, r.revenue) for r in revenue.live_revenue_hourly(spark, root, out_root).collect()}
     assert (got, 1) == _brute_revenue(rows)
     assert [r.payment_id for r in spark.read.parquet(f"{out_root}/late").collect()] == [9]
+
+
+def test_session_merges_equal_the_batch_ingest_and_leave_other_months_alone(spark):
+    feeds = [FEED_A, FEED_B,
+             [session(3, 8, ts(2025, 3, 2), ts(2025, 3, 2, 0, 1), ingested=ts(2025, 3, 2, 12)),   # older than the invalid one
+              session(4, None, ts(2025, 4, 1), None, ingested=ts(2025, 4, 2))]]                    # moves to another month
+    root, files = tempfile.mkdtemp(prefix="gf-merge-"), {}
+    for batch_id, rows in enumerate(feeds):
+        before = files
+        live.append_batch(spark.createDataFrame(rows, RAW_SCHEMAS["app_sessions"]), batch_id, root)
+        got = sorted(live.resolve_arrivals(spark, root).select(*live.COLUMNS).collect())
+        want = sessions.ingest_sessions(spark, write_tables(spark, app_sessions=sum(feeds[:batch_id + 1], []))).collect()
+        assert got == sorted(want)
+        files = {month.name: {f.name for f in month.glob("*.parquet")} for month in pathlib.Path(root, "table").glob("session_month=*")}
+    assert files["session_month=2025-02-01"] == before["session_month=2025-02-01"]
+    assert [r.session_id for r in spark.read.parquet(f"{root}/quarantine").collect()] == [3]
+
+
+def test_session_tables_are_built_anew_after_a_merge_was_stopped(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="gf-stopped-")
+    live.append_batch(spark.createDataFrame(FEED_A, RAW_SCHEMAS["app_sessions"]), 0, root)
+    live.resolve_arrivals(spark, root)
+    live.append_batch(spark.createDataFrame(FEED_B, RAW_SCHEMAS["app_sessions"]), 1, root)
+
+    def stop(rows, path, column, values):  # the table is emptied and nothing put in its place
+        for value in values:
+            sinks.overwrite_partition(rows.where("false"), path, column, value)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(live, "overwrite_partitions", stop)
+        with pytest.raises(RuntimeError):
+            live.resolve_arrivals(spark, root)
+    want = sessions.ingest_sessions(spark, write_tables(spark, app_sessions=FEED_A + FEED_B)).collect()
+    for _ in range(2):
+        assert sorted(live.resolve_arrivals(spark, root).select(*live.COLUMNS).collect()) == sorted(want)
