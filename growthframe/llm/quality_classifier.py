@@ -28,6 +28,8 @@ FEATURE_BITS = 18
 LONGEST, SHARES = 3, (0.0, 0.02, 0.1, 0.3)
 #: Rows that the linear model is fitted to at most; log-count ratios are counted over all labelled rows.
 MOST_FITTED = 20_000
+#: UTF-8 bytes of text that these rows have at most, or about so many; very long texts make them fewer.
+MOST_FITTED_BYTES = 128 << 20
 #: Added to every count, so that unseen indicators have a ratio.
 SMOOTHING = 1.0
 #: Weight of a training error against the size of the model, and passes over the rows.
@@ -154,11 +156,12 @@ def dual_coordinate_descent(rows: list[np.ndarray], labels: np.ndarray, ratios:
     return weights * ratios
 
 
-def fit_quality(labelled: DataFrame, most_fitted: int = MOST_FITTED) -> np.ndarray:
+def fit_quality(labelled: DataFrame, most_fitted: int = MOST_FITTED, most_bytes: int = MOST_FITTED_BYTES) -> np.ndarray:
     """Fit the classifier to ``labelled(doc_id, text, quality)``; one weight per indicator.
 
     All rows count towards the log-count ratios. The linear model is fitted to the
-    ``most_fitted`` rows at most that come first by a hash of their ids.
+    ``most_fitted`` rows at most that come first by a hash of their ids, or to fewer where
+    these have more than ``most_bytes`` of text.
     """
     with temporary_tables():
         labelled = written(labelled.where("quality in (0, 1)").select(
@@ -168,7 +171,10 @@ def fit_quality(labelled: DataFrame, most_fitted: int = MOST_FITTED) -> np.ndarr
         if not total:
             return np.zeros(1 << FEATURE_BITS)
         place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-        sample = labelled.where(place < F.lit(int(min(1.0, most_fitted / total) * 1_000_000)))
+        sample = labelled.where(place < F.lit(max(1, int(min(1.0, most_fitted / total) * 1_000_000))))
+        size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        if size > most_bytes:
+            sample = sample.where(F.pmod(F.xxhash64("doc_id", F.lit("size")), F.lit(1_000_000)) < F.lit(int(most_bytes / size * 1_000_000)))
         fitted = spread(sample).mapInArrow(_rows, "quality int, indicators array<int>").limit(most_fitted).toPandas()
         return dual_coordinate_descent([np.asarray(r, np.int64) for r in fitted["indicators"]],
                                        np.where(fitted["quality"] == 1, 1.0, -1.0), ratios)

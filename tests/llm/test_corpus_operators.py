@@ -344,3 +344,12 @@ def test_classifier_on_held_out_texts(spark, docs, repeats, empty):
     assert quality_classifier.score_quality(empty, weights).count() == 0
     untaught = quality_classifier.learned_quality(empty, rows.select("doc_id", "quality"))
     assert {r.score for r in quality_classifier.score_quality(docs, untaught).collect()} == {0.5}
+
+
+def test_classifier_is_fitted_to_bounded_text(spark, monkeypatch):
+    rows = spark.createDataFrame([(k, "ab cd. " * 100, k % 2) for k in range(400)], "doc_id long, text string, quality int")
+    fitted = []
+    monkeypatch.setattr(quality_classifier, "dual_coordinate_descent", lambda rows, labels, ratios: fitted.append(len(rows)))
+    quality_classifier.fit_quality(rows)
+    quality_classifier.fit_quality(rows, most_bytes=70_000)
+    assert fitted[0] == 400 and 50 < fitted[1] < 150
