@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from growthframe.sources.sinks import is_file
+
 _TS = T.TimestampType()
 _DEC = T.DecimalType(18, 2)
 
@@ -113,7 +115,7 @@ class TableSource:
         """Read a raw table as a file stream with its declared schema."""
         schema = RAW_SCHEMAS[name]
         path = self.path(name)
-        if os.path.isfile(path):
+        if is_file(self.spark, path):
             # A single Parquet file: stream the folder it sits in, restricted to it.
             folder, base = os.path.split(path)
             return (self.spark.readStream.schema(schema).option("pathGlobFilter", base)
