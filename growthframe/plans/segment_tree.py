@@ -35,13 +35,14 @@ def _distance(x: Column, centre: Column) -> Column:
 
 def best_cuts(members: DataFrame, size: int) -> DataFrame:
     """``path, feature, at``: the cut at a feature's mean that leaves the least cost, for segments with unlike members."""
-    means = members.groupBy("path").agg(_means(size).alias("mean"))
-    sides = members.join(means, "path").select("path", "mean", "x", F.posexplode(F.zip_with("x", "mean", lambda v, m: v > m)).alias("feature", "above"))
-    # the cost of a part is its sum of squares less what its mean explains
-    parts = sides.groupBy("path", "feature", "above").agg(F.count(F.lit(1)).alias("n"), F.first("mean").alias("mean"), F.array(
+    means = F.broadcast(members.groupBy("path").agg(_means(size).alias("mean")))
+    sides = members.join(means, "path").select("path", "x", F.posexplode(F.zip_with("x", "mean", lambda v, m: v > m)).alias("feature", "above"))
+    # the cost of a part is its sum of squares less what its mean explains; only numbers are aggregated here, as an array
+    # among them would make every task sort all its members, once per feature
+    parts = sides.groupBy("path", "feature", "above").agg(F.count(F.lit(1)).alias("n"), F.array(
         *[F.sum(F.col("x")[k]) for k in range(size)]).alias("sums"))
     explained = F.aggregate("sums", F.lit(0.0), lambda total, s: total + s * s) / F.col("n")
-    cuts = parts.groupBy("path", "feature").agg(F.count(F.lit(1)).alias("parts"), F.sum(explained).alias("explained"), F.first("mean").alias("mean"))
+    cuts = parts.groupBy("path", "feature").agg(F.count(F.lit(1)).alias("parts"), F.sum(explained).alias("explained")).join(means, "path")
     return cuts.where("parts = 2").groupBy("path").agg(F.max(F.struct("explained", -F.col("feature"), "feature", "mean")).alias("best")).select(
         "path", "best.feature", F.get("best.mean", F.col("best.feature")).alias("at"))
 

@@ -2,6 +2,7 @@
 import datetime as dt
 import glob
 import os
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -74,6 +75,13 @@ def test_segment_tree_costs_no_more_than_the_best_cut(spark):
     assert [r.path for r in alike.select("path").distinct().collect()] == ["0"]
 
 
+def test_segment_cuts_are_found_without_sorting_the_members(spark, capsys):
+    df = spark.createDataFrame([(k, [float(k % 3), float(k % 5)], "") for k in range(60)], "user_id long, x array<double>, path string")
+    segment_tree.best_cuts(df, 2).explain()
+    by_side = re.findall(r"(\w+)\(keys?=\[path[^\]]*above", capsys.readouterr().out)
+    assert by_side and set(by_side) == {"HashAggregate"}
+
+
 def test_segment_tree_has_every_member_at_every_level(spark, sf001):
     tree = segment_tree.member_segment_tree(spark, sf001)
     members = TableSource(spark, sf001).read("member_profiles").count()
