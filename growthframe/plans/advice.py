@@ -2,11 +2,12 @@
 
 Texts are cleaned with JVM string functions, split into words and looked up in a
 fixed lemma dictionary that is broadcast (its size does not grow with the data).
-Bigrams and trigrams are formed from each tip's own word array, so no shuffle is
-needed before the final counting aggregation, and they never span tips.
+Bigrams and trigrams are formed from each tip's own word array, so they never span tips.
 """
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,25 @@ URL_PATTERN = r"https?://\S+"
 NUMBER_PATTERN = r"[0-9]+"
 EMOJI_PATTERN = r"[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}]"
 
+#: Bytes of text whose word combinations one task counts, as its memory grows with them.
+TASK_TEXT = 4 << 20
+
 
 def distinct_tips(raw: DataFrame) -> DataFrame:
     """One row per tip_id (rows sharing a tip_id are copies)."""
     return raw.dropDuplicates(["tip_id"])
 
 
+def bounded_tasks(raw: DataFrame) -> DataFrame:
+    """``raw`` spread over more tasks the more text it holds, all rows of a tip in one of them.
+
+    Copies are dropped and combinations counted within these tasks, without a further shuffle of the texts.
+    """
+    size = raw.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_TEXT))
+    return raw.repartition(tasks, "tip_id")
+
+
 def cleaned_tips(raw: DataFrame) -> DataFrame:
     """tip_id, source, posted_at, clean_text, n_tokens for tips with a text."""
     t = distinct_tips(raw).where(F.col("text").isNotNull())
@@ -86,6 +100,11 @@ def _load(spark: SparkSession, tables_dir: str):
     return cleaned_tips(src.read("advice_texts")), src.read("lemma_dict")
 
 
+def _load_for_ngrams(spark: SparkSession, tables_dir: str):
+    src = TableSource(spark, tables_dir)
+    return cleaned_tips(bounded_tasks(src.read("advice_texts"))), src.read("lemma_dict")
+
+
 # ---------------------------------------------------------------- jobs
 
 def advice_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +141,7 @@ def advice_bigram_frequency(spark: SparkSession, tables_dir: str, k: int = 50) -
 
 def advice_trigram_frequency(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
     """The k most frequent runs of three adjacent non-stop lemmas."""
-    clean, lemmas = _load(spark, tables_dir)
+    clean, lemmas = _load_for_ngrams(spark, tables_dir)
     counts = ngram_counts(ngrams(clean, lemmas, 3), 3)
     best = top_k(counts, [F.col("occurrences").desc(), F.col("lemma_1"), F.col("lemma_2"), F.col("lemma_3")], k)
     return best.select("rank", F.col("lemma_1").alias("first"), F.col("lemma_2").alias("second"),

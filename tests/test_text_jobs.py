@@ -1,4 +1,8 @@
 """Text jobs on a hand-sized tip collection; every tip is made up for the test."""
+import re
+
+from pyspark.sql import functions as F
+
 from growthframe.plans import advice
 from tests.tables import ts, write_tables
 
@@ -26,6 +30,24 @@ def test_ngrams_stop_at_stop_words_and_tip_ends(spark):
     assert advice.advice_trigram_frequency(spark, root).count() == 0
 
 
+def test_tasks_grow_in_number_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(advice, "TASK_TEXT", 20_000)
+    raw = spark.createDataFrame([(k, "сон и отдых " * 50) for k in range(400)], "tip_id long, text string")
+    tips = advice.bounded_tasks(raw)
+    sizes = [r.n for r in tips.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("n")).collect()]
+    assert sum(sizes) == 400 * 50 * 21 and max(sizes) < 3 * 20_000
+
+
+def test_trigrams_are_counted_in_bounded_tasks(spark, monkeypatch, capsys):
+    root = _root(spark, [(k, "кофе чай сна кофе чай сна") for k in range(40)])
+    monkeypatch.setattr(advice, "TASK_TEXT", 20)
+    top = advice.advice_trigram_frequency(spark, root)
+    assert [(r.first, r.second, r.third, r.occurrences, r.tips) for r in top.collect()] == [
+        ("кофе", "чай", "сон", 80, 40), ("сон", "кофе", "чай", 40, 40), ("чай", "сон", "кофе", 40, 40)]
+    top.explain()
+    assert re.search(r"hashpartitioning\(tip_id#\d+L, 90\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
 def test_regex_extract(spark):
     root = _root(spark, [(1, "См. https://ex.example/a1?x=2 и 15 минут 🌿☕ 007")])
     got = [(r.kind, r.ordinal, r.value) for r in advice.advice_regex_extract(spark, root).orderBy("kind", "ordinal").collect()]
