@@ -48,6 +48,16 @@ def test_trigrams_are_counted_in_bounded_tasks(spark, monkeypatch, capsys):
     assert re.search(r"hashpartitioning\(tip_id#\d+L, 90\), REPARTITION_BY_NUM", capsys.readouterr().out)
 
 
+def test_bigrams_are_counted_in_bounded_tasks(spark, monkeypatch, capsys):
+    root = _root(spark, [(k, "кофе чай сна кофе чай сна") for k in range(40)])
+    monkeypatch.setattr(advice, "TASK_TEXT", 20)
+    top = advice.advice_bigram_frequency(spark, root)
+    assert [(r.first, r.second, r.occurrences, r.tips) for r in top.collect()] == [
+        ("кофе", "чай", 80, 40), ("чай", "сон", 80, 40), ("сон", "кофе", 40, 40)]
+    top.explain()
+    assert re.search(r"hashpartitioning\(tip_id#\d+L, 90\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
 def test_regex_extract(spark):
     root = _root(spark, [(1, "См. https://ex.example/a1?x=2 и 15 минут 🌿☕ 007")])
     got = [(r.kind, r.ordinal, r.value) for r in advice.advice_regex_extract(spark, root).orderBy("kind", "ordinal").collect()]
