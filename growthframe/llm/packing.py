@@ -163,27 +163,29 @@ def assign(lengths: np.ndarray) -> list[tuple[int, int, int, int]]:
     return pieces
 
 
-def _loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of ``batches`` in tables of about ``LOAD_BYTES`` of text."""
-    held, size = [], 0
+def _loads(words: WordIds, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+    """Document ids and tokens of the rows of ``batches``, for about ``LOAD_BYTES`` of text at a time.
+
+    Texts are encoded slice by slice, as that takes many times their size; only the tokens are held.
+    """
+    end = np.array([END_OF_TEXT], "<u4").tobytes()
+    docs, ids, size = [], [], 0
     for batch in arrow_slices(batches):
-        held.append(batch)
+        docs += batch.column("doc_id").to_pylist()
+        with without_cycle_search():
+            ids += [found + end for found in words.encode(batch.column("text"))]
         size += batch.nbytes
         if size >= LOAD_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+            yield docs, ids
+            docs, ids, size = [], [], 0
+    if docs:
+        yield docs, ids
 
 
 def _pack(path: str):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_ids(path), np.array([END_OF_TEXT], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40  # sequences of different tasks have different numbers
-        for load in _loads(batches):
-            docs = load.column("doc_id").to_pylist()
-            with without_cycle_search():
-                ids = [found + end for text in load.column("text").chunks for found in words.encode(text)]
+        for docs, ids in _loads(word_ids(path), batches):
             used: dict[int, int] = {}
             costs: dict[int, float] = {}
             rows = []

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,20 @@ def test_words_coded_apart_give_the_ids_of_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordIds(TOKENIZER).encode(pa.array(texts))] == [e.ids for e in want]
 
 
+def test_packing_encodes_little_text_at_a_time(monkeypatch):
+    encode, sizes = packing.WordIds.encode, []
+    monkeypatch.setattr(packing.WordIds, "encode", lambda self, texts: sizes.append(texts.nbytes) or encode(self, texts))
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = ["so many words " * 3000] * 120  # 5 MB, more than one load
+    rows = [row for found in packing._pack(TOKENIZER)([pa.record_batch({"doc_id": range(120), "text": texts})])
+            for row in found.to_pylist()]
+    assert max(sizes) < 1.1 * 2 ** 20
+    tokens = collections.Counter()
+    for row in rows:
+        tokens[row["doc_id"]] += row["length"]
+    assert tokens == dict.fromkeys(range(120), 9001)
+
+
 def test_packing_balances_cost():
     lengths = np.array([2047, 1500, 1000, 900] + [60] * 60)
     pieces = packing.assign(lengths)
